@@ -23,7 +23,7 @@ NODE_COLUMNS = ["tree_id", "node_id", "parent_id", "depth", "is_leaf", "feature"
 
 
 def _saved_nodes(spark: SparkSession, model, path: str) -> tuple[DataFrame, DataFrame | None]:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     weights = None
     if "treeID" in data.columns:

@@ -76,7 +76,7 @@ def prepare_passengers(spark: SparkSession, passengers: DataFrame, out_dir: str
         "passenger_id", "survived", "pclass", "age", "fare", "sex_index", "features",
         "bucket", "in_train")
     path = f"{out_dir}/features"
-    prepared.write.mode("overwrite").parquet(path)
+    prepared.write.mode("errorifexists").parquet(path)
     return PassengerFeatures(table=spark.read.parquet(path), n_rows=int(counts["n_rows"]),
                              n_skipped=int(counts["n_skipped"]))
 

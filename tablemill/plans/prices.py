@@ -154,7 +154,7 @@ def run_quote_quality_check(spark: SparkSession, quotes: DataFrame, out_dir: str
     other partitions form the quarantine.  Counts are read from what was
     written."""
     tagged_path = f"{out_dir}/checked_quotes"
-    check_bars(quotes).tagged.write.mode("overwrite").partitionBy("rule").parquet(tagged_path)
+    check_bars(quotes).tagged.write.mode("errorifexists").partitionBy("rule").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
     return QuoteQualityOutputs(
         counts=rule_counts(tagged),
@@ -216,12 +216,12 @@ def run_price_report(spark: SparkSession, quotes: DataFrame, out_dir: str) -> Pr
     summary = describe_columns(quotes, QUOTE_NUMERIC_COLUMNS)
     bars_path = f"{out_dir}/current_bars"
     ratio_column(current_bars(quotes), "high", "volume", "hv_ratio") \
-        .write.mode("overwrite").parquet(bars_path)
+        .write.mode("errorifexists").parquet(bars_path)
     bars = spark.read.parquet(bars_path)
     monthly_path = f"{out_dir}/monthly_mean_close"
     monthly_mean(bars, "trade_date", "close", by=["symbol"],
                  names=("year", "month", "mean_close"), count_alias="n_bars") \
-        .write.mode("overwrite").parquet(monthly_path)
+        .write.mode("errorifexists").parquet(monthly_path)
     return PriceReport(
         headline=headline_stats(bars, by=["symbol"]),
         profile=profile,

@@ -81,8 +81,8 @@ def run_random_split(spark: SparkSession, specimens: DataFrame, out_dir: str,
                      weights=(0.7, 0.3), seed: int = 1234) -> RandomSplit:
     """Seeded random split of all rows; both parts written as tables."""
     train, test = random_split(specimens, weights, seed)
-    train.write.mode("overwrite").parquet(f"{out_dir}/train")
-    test.write.mode("overwrite").parquet(f"{out_dir}/test")
+    train.write.mode("errorifexists").parquet(f"{out_dir}/train")
+    test.write.mode("errorifexists").parquet(f"{out_dir}/test")
     train, test = spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/test")
     counts = (train.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("train").alias("part"), "n_rows")
               .unionByName(test.agg(F.count(F.lit(1)).alias("n_rows"))
@@ -151,7 +151,7 @@ def fit_species_chain(clean: DataFrame, train: DataFrame, max_iter: int = 200,
 def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -> SpeciesModel:
     one = one_per_specimen(specimens).withColumn("species", clean_label("species"))
     one_path = f"{out_dir}/specimens"
-    keyed_split(one, "specimen_id").write.mode("overwrite").parquet(one_path)
+    keyed_split(one, "specimen_id").write.mode("errorifexists").parquet(one_path)
     one = spark.read.parquet(one_path)
     clean = one.where(F.col("species").isNotNull() & complete_measurements())
     n = one.agg(F.count(F.lit(1)).alias("n_ids"),
@@ -161,7 +161,7 @@ def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -
     n_train = train.count()
     chain = fit_species_chain(clean, train)
     chain_path = f"{out_dir}/chain"
-    chain.write().overwrite().save(chain_path)
+    chain.write().save(chain_path)
     scored = chain.transform(test)
     summary = holdout_summary(scored, n_train).select(
         F.lit(int(n["n_clean"])).cast("bigint").alias("n_clean"),

@@ -68,17 +68,17 @@ def run_vector_line_ingest(spark: SparkSession, lines: DataFrame, out_dir: str)
     """Parse LIBSVM lines once, write the labelled vectors partitioned by
     dataset and the quarantined lines with their reason."""
     tagged_path = f"{out_dir}/parsed_lines"
-    classify_vector_lines(lines).write.mode("overwrite").partitionBy("kind").parquet(tagged_path)
+    classify_vector_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
     good = tagged.where(F.col("kind") == "example")
     widths_path = f"{out_dir}/widths"
     good.groupBy("dataset").agg(F.max("max_index").cast("int").alias("width")) \
-        .write.mode("overwrite").parquet(widths_path)
+        .write.mode("errorifexists").parquet(widths_path)
     widths = spark.read.parquet(widths_path)
     examples_path = f"{out_dir}/examples"
     # One row per dataset: the file-name prefixes bound it, so broadcasting is safe.
     (good.join(F.broadcast(widths), "dataset").select(*EXAMPLE_COLUMNS, "width")
-     .write.mode("overwrite").partitionBy("dataset").parquet(examples_path))
+     .write.mode("errorifexists").partitionBy("dataset").parquet(examples_path))
     examples = spark.read.parquet(examples_path).select(*EXAMPLE_COLUMNS, "width")
     quarantine = tagged.where(F.col("kind") == "quarantined").select(
         "file_name", "line_no", "line", "reason")
@@ -202,7 +202,7 @@ def run_indexed_chain(spark: SparkSession, examples: DataFrame, out_dir: str,
     decoder = label_decoder("prediction", "predicted_label", labels.labels)
     chain = Pipeline(stages=[labels, slots, learner, decoder]).fit(train)
     chain_path = f"{out_dir}/chain"
-    chain.write().overwrite().save(chain_path)
+    chain.write().save(chain_path)
     scored = chain.transform(test)
     decoded = scored.select(*KEY, "label", "indexed_label",
                             vector_to_array("probability").alias("probability"),

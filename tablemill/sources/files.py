@@ -37,6 +37,6 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return reader.load(path)
 
 
-def write_libsvm(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_libsvm(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``label, features`` rows as LIBSVM text."""
     df.select("label", "features").write.mode(mode).format("libsvm").save(path)

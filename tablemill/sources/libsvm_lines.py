@@ -141,7 +141,7 @@ def materialize_ml_examples(spark: SparkSession, examples: DataFrame, path: str,
         *keep,
         sparse_vector_struct(F.col("width"), F.col("indices"), F.col("values")).alias("features"),
     )
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     fields = [f for f in out.schema.fields if f.name != "features"]
     schema = T.StructType(fields + [T.StructField("features", VectorUDT(), True)])
     return spark.read.schema(schema).parquet(path)
