@@ -16,13 +16,16 @@ overwrite).  The merge is therefore
   order the batches arrive in;
 * bounded - its cost follows the months it touches, not the whole table.
 
-The merged months are checkpointed before they are written, so the write
-does not read from the partitions it replaces and a lost executor recomputes
-from the checkpoint rather than from the previous table version.
+The incoming rows are persisted (a lost executor recomputes them from their
+source).  When stored months are merged, the merged history is checkpointed
+before it is written, so the write does not read from the partitions it
+replaces and a lost executor recomputes from the checkpoint rather than from
+the previous table version.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +39,6 @@ from tablemill.operators.current import (
 from tablemill.sources.tables import DAILY_QUOTES_SCHEMA
 
 PARTITION_COLUMN = "trade_month"
-#: Months touched by one merge are read back with a partition filter; above
-#: this many the filter becomes a broadcast semi-join instead of a literal list.
-MAX_LITERAL_MONTHS = 5000
 
 DELIVERY_SCHEMA = T.StructType(
     list(DAILY_QUOTES_SCHEMA.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
@@ -67,24 +67,25 @@ class CurrentBarsTable:
         except AnalysisException:
             return None
 
-    def _months_filter(self, stored: DataFrame, months: DataFrame) -> DataFrame:
-        values = [r[0] for r in months.limit(MAX_LITERAL_MONTHS + 1).collect()]
-        if len(values) <= MAX_LITERAL_MONTHS:
-            # A literal list prunes partitions at planning time.
-            return stored.where(F.col(PARTITION_COLUMN).isin(values))
-        return stored.join(F.broadcast(months), PARTITION_COLUMN, "left_semi")
+    @staticmethod
+    def _months_filter(stored: DataFrame, months: list) -> DataFrame:
+        # A literal list of partition values prunes partitions at planning time.
+        return stored.where(F.col(PARTITION_COLUMN).isin(months))
 
-    def merge(self, quotes: DataFrame) -> DataFrame:
+    def merge(self, quotes: DataFrame) -> list:
         """Merge delivered rows (raw ``daily_quotes`` columns) into the table.
 
-        Returns the distinct months touched, as a one-column DataFrame.
+        Returns the months touched (first days of month).  They are collected to
+        the driver to prune partitions: one value per calendar month present
+        in the batch, so the list is bounded by the calendar, not by the rows.
         """
-        incoming = _with_month(distinct_deliveries(quotes))
-        incoming = incoming.checkpoint()
-        months = incoming.select(PARTITION_COLUMN).distinct()
+        incoming = _with_month(distinct_deliveries(quotes)).persist(StorageLevel.MEMORY_AND_DISK)
+        months = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
         stored = self._read(self.deliveries_path, DELIVERY_SCHEMA)
         history = incoming
         if stored is not None:
+            # The stored months are read and then replaced: checkpoint the merged
+            # history so the write does not depend on the files it overwrites.
             history = (self._months_filter(stored, months).unionByName(incoming)
                        .dropDuplicates().checkpoint())
         (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,9 +93,10 @@ class CurrentBarsTable:
         current = _with_month(current_bars_with_versions(history.drop(PARTITION_COLUMN)))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.current_path))
+        incoming.unpersist()
         return months
 
-    def current(self, months: DataFrame | None = None) -> DataFrame:
+    def current(self, months: list | None = None) -> DataFrame:
         """The current bars, optionally only those of the given months."""
         stored = self._read(self.current_path, CURRENT_SCHEMA)
         if stored is None:

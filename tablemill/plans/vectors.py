@@ -66,7 +66,12 @@ class VectorIngest:
 
 def run_vector_line_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> VectorIngest:
     """Parse LIBSVM lines once, write the labelled vectors partitioned by
-    dataset and the quarantined lines with their reason."""
+    dataset and the quarantined lines with their reason.
+
+    The tagged lines are written partitioned by kind first: later filters on
+    the kind are then partition filters, instead of predicates that Catalyst
+    would push into the scan as copies of the whole parse.
+    """
     tagged_path = f"{out_dir}/parsed_lines"
     classify_vector_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
@@ -117,7 +122,12 @@ def vector_category_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_examples(spark: SparkSession, data_dir: str, dataset: str, out_dir: str,
                      train_pct: int = 70, seed: int = 1234) -> DataFrame:
     """Examples of one dataset with ``features`` (ML sparse vector), ``bucket``
-    and ``in_train``, written under ``out_dir`` and read back."""
+    and ``in_train``, written under ``out_dir`` and read back.
+
+    The lines are parsed once by :func:`run_vector_line_ingest`, whose written
+    tables the learners' table is derived from; that table is also the
+    lineage cut training restarts from.
+    """
     ingest = run_vector_line_ingest(spark, read_table(spark, data_dir, "vector_lines"),
                                     f"{out_dir}/ingest")
     examples = ingest.examples.where(F.col("dataset") == dataset)

@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemill.functions.columns import NUMBER_PATTERN
+from tablemill.sources.tables import spread_small_input
 
 #: File-name prefix -> dataset name.
 DATASET_PREFIXES = {"binary-": "binary", "multiclass-": "multiclass"}
 
 _NUMBER_BODY = NUMBER_PATTERN.strip("^$")
-_ENTRY_PATTERN = f"^[0-9]+:{_NUMBER_BODY}$"
+#: A whole line after trimming: a label token, then ``index:value`` entries.
+_LINE_PATTERN = f"^[^ \\t]+([ \\t]+[0-9]+:{_NUMBER_BODY})*$"
 
 EXAMPLE_COLUMNS = ["dataset", "file_name", "line_no", "label", "indices", "values"]
 
@@ -61,52 +63,70 @@ def _dataset_of(file_name):
 
 def classify_vector_lines(lines: DataFrame) -> DataFrame:
     """Row-local parse: adds ``kind`` (example / skipped / quarantined), ``reason``,
-    ``dataset``, ``label``, 0-based ``indices``, ``values`` and ``max_index``."""
+    ``dataset``, ``label``, 0-based ``indices``, ``values`` and ``max_index``.
+
+    The line's shape is checked by one regular expression over the whole
+    line; indices and values are pulled out with ``regexp_extract_all`` and
+    typed with array casts.  Only dropping zero values needs a lambda, so
+    almost all of the work is compiled by whole-stage code generation.
+    """
+    lines = spread_small_input(lines)
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     df = lines.select(
         "file_name", "line_no", "line",
         text.alias("_text"),
         _dataset_of(F.col("file_name")).alias("dataset"),
-    ).withColumn("_tokens", F.split(F.col("_text"), r"[ \t]+"))
-    df = df.withColumn("_entries", F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(0))))
-    label_text = F.get(F.col("_tokens"), 0)
-    entries_ok = F.forall("_entries", lambda e: e.rlike(_ENTRY_PATTERN))
-    file_idx = F.transform("_entries", lambda e: F.substring_index(e, ":", 1).try_cast("int"))
-    vals = F.transform("_entries", lambda e: F.substring_index(e, ":", -1).try_cast("double"))
+    )
+    label_text = F.regexp_extract("_text", r"^([^ \t]+)", 1)
+    shape_ok = F.col("_text").rlike(_LINE_PATTERN)
+    idx = F.regexp_extract_all("_text", F.lit(r"[ \t]([0-9]+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all("_text", F.lit(r":([^ \t]+)"), 1).try_cast("array<double>")
     df = df.select(
         "*",
-        F.when(label_text.rlike(NUMBER_PATTERN), label_text.try_cast("double")).alias("label"),
-        entries_ok.alias("_entries_ok"),
-    ).withColumn("_idx", F.when(F.col("_entries_ok"), file_idx)) \
-     .withColumn("_val", F.when(F.col("_entries_ok"), vals))
+        F.when(label_text.rlike(NUMBER_PATTERN), label_text.cast("double")).alias("label"),
+        shape_ok.alias("_shape_ok"),
+    ).withColumn("_idx", F.when(F.col("_shape_ok"), idx)) \
+     .withColumn("_val", F.when(F.col("_shape_ok"), vals))
     skipped = (F.col("_text") == "") | F.col("_text").startswith("#")
-    has_overflow = F.exists("_idx", lambda i: i.isNull())
+    has_overflow = F.size(F.array_compact("_idx")) != F.size("_idx")
     ascending = (F.col("_idx") == F.array_sort("_idx")) & \
         (F.size(F.array_distinct("_idx")) == F.size("_idx"))
     reason = (
         F.when(skipped, F.lit(None).cast("string"))
         .when(F.col("dataset").isNull(), F.lit("unknown_dataset"))
         .when(F.col("label").isNull(), F.lit("bad_label"))
-        .when(~F.col("_entries_ok") | has_overflow, F.lit("bad_entry"))
-        .when(F.exists("_idx", lambda i: i < 1), F.lit("index_zero"))
+        .when(~F.col("_shape_ok") | has_overflow, F.lit("bad_entry"))
+        .when(F.array_min("_idx") < 1, F.lit("index_zero"))
         .when(~ascending, F.lit("not_ascending"))
     )
     kind = (F.when(skipped, F.lit("skipped"))
             .when(reason.isNull(), F.lit("example"))
             .otherwise(F.lit("quarantined")))
-    pairs = F.filter(F.arrays_zip(F.col("_idx").alias("i"), F.col("_val").alias("v")),
-                     lambda p: p["v"] != 0)
+    pairs = F.when(F.array_contains("_val", 0.0),
+                   F.filter(F.arrays_zip(F.col("_idx").alias("i"), F.col("_val").alias("v")),
+                            lambda p: p["v"] != 0)) \
+        .otherwise(F.arrays_zip(F.col("_idx").alias("i"), F.col("_val").alias("v")))
     return df.select(
         "dataset", "file_name", "line_no", "line",
         kind.alias("kind"), reason.alias("reason"), "label",
-        F.transform(pairs, lambda p: p["i"] - 1).alias("indices"),
-        F.transform(pairs, lambda p: p["v"]).alias("values"),
+        pairs.alias("_pairs"),
         F.coalesce(F.array_max("_idx"), F.lit(0)).alias("max_index"),
+    ).select(
+        "dataset", "file_name", "line_no", "line", "kind", "reason", "label",
+        F.transform("_pairs", lambda p: p["i"] - 1).alias("indices"),
+        F.col("_pairs.v").alias("values"),
+        "max_index",
     )
 
 
 def parse_vector_lines(lines: DataFrame) -> ParsedVectorLines:
-    """Parse lines into examples (with their dataset width) and a quarantine."""
+    """Parse lines into examples (with their dataset width) and a quarantine.
+
+    The results are lazy views over one classification.  A job that reads
+    more than one of them, or filters them, should write the classified lines
+    once (as the ingest jobs do): a filter on the kind would otherwise be
+    pushed into the scan as a copy of the parse.
+    """
     classified = classify_vector_lines(lines)
     good = classified.where(F.col("kind") == "example")
     widths = good.groupBy("dataset").agg(F.max("max_index").cast("int").alias("width"))

@@ -11,6 +11,7 @@ rewrites exactly its own partition, so no line is lost or repeated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,10 @@ def start_vector_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
     lines = reader.parquet(landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = classify_vector_lines(batch).withColumn("batch", F.lit(batch_id))
+        # Persisted so the two writes below parse the batch once; a filter on
+        # the cached rows cannot be pushed back into the parse.
+        tagged = classify_vector_lines(batch).withColumn("batch", F.lit(batch_id)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         (tagged.where(F.col("kind") == "example").select(*STREAM_EXAMPLE_COLUMNS, "batch")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{out_dir}/examples"))
@@ -38,6 +42,7 @@ def start_vector_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
          .select("file_name", "line_no", "line", "reason", "batch")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{out_dir}/quarantine"))
+        tagged.unpersist()
 
     writer = (lines.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir).queryName("vector_ingest"))
