@@ -52,6 +52,19 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc("trade_date", "month"))
 
 
+def _write_months(df: DataFrame, path: str) -> None:
+    """Replace the month partitions present in ``df``.
+
+    ``rebalance`` on the month lets adaptive execution size the files: small
+    months are coalesced into few files and a month holding a large share of
+    the rows is split across tasks, instead of every task writing a small
+    file into every month it happens to hold.
+    """
+    (df.hint("rebalance", PARTITION_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN).parquet(path))
+
+
 class CurrentBarsTable:
     """A current-bars table at ``path``; see the module docstring."""
 
@@ -88,11 +101,9 @@ class CurrentBarsTable:
             # history so the write does not depend on the files it overwrites.
             history = (self._months_filter(stored, months).unionByName(incoming)
                        .dropDuplicates().checkpoint())
-        (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.deliveries_path))
+        _write_months(history, self.deliveries_path)
         current = _with_month(current_bars_with_versions(history.drop(PARTITION_COLUMN)))
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.current_path))
+        _write_months(current, self.current_path)
         incoming.unpersist()
         return months
 

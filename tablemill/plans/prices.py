@@ -22,7 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.operators.current import current_bars
+from tablemill.operators.current import (
+    QUOTE_KEY,
+    current_bars,
+    current_bars_with_versions,
+    distinct_deliveries,
+)
 from tablemill.operators.merge import CURRENT_COLUMNS, merge_quotes
 from tablemill.operators.profile import describe_columns, schema_profile
 from tablemill.operators.quality import PASSED, check_bars, rule_counts
@@ -177,6 +182,37 @@ def quote_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_quotes(spark, quotes, run_dir(spark, "quote_latest_merge")).select(*CURRENT_COLUMNS)
 
 
+# --- restatement audit ----------------------------------------------------------
+
+def restatements(quotes: DataFrame) -> DataFrame:
+    """Bars whose newest delivery changed the close or the volume of the
+    delivery before it.
+
+    The previous delivery is the newest one loaded strictly before the current
+    one.  Every step is an aggregation combined on the map side, or a join on
+    the bar key (split by adaptive execution if a key is skewed); no key's
+    deliveries are gathered into one task.
+    """
+    deliveries = distinct_deliveries(quotes)
+    newest = current_bars_with_versions(deliveries)
+    older = (deliveries.join(newest.select(*QUOTE_KEY, F.col("loaded_at").alias("_newest_at")),
+                             QUOTE_KEY)
+             .where(F.col("loaded_at") < F.col("_newest_at")).drop("_newest_at"))
+    previous = current_bars(older).select(
+        *QUOTE_KEY, *[F.col(c).alias(f"previous_{c}") for c in ("loaded_at", "close", "volume")])
+    changed = ~F.col("close").eqNullSafe(F.col("previous_close")) | \
+        ~F.col("volume").eqNullSafe(F.col("previous_volume"))
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("previous_loaded_at")) / F.lit(3.6e9)
+    return newest.join(previous, QUOTE_KEY).where(changed).select(
+        *QUOTE_KEY, "versions", "previous_loaded_at", "loaded_at",
+        delay.alias("delay_hours"), "previous_close", "close", "previous_volume", "volume")
+
+
+def current_bar_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated bars: newest delivery versus the one before it, with the delay."""
+    return restatements(read_table(spark, data_dir, "daily_quotes"))
+
+
 # --- raw table profile -------------------------------------------------------
 
 def raw_table_profile(spark: SparkSession, data_dir: str,
@@ -375,3 +411,33 @@ def _raw_profile_sql() -> str:
 
 #: Column profile of the five raw tables as stored (every column nullable).
 RAW_TABLE_PROFILE_SQL = _raw_profile_sql()
+
+
+#: Restated bars in SQL: the newest delivery per key against the newest one
+#: loaded strictly before it (ties broken by the largest values, as in Spark).
+CURRENT_BAR_RESTATEMENTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT upper(trim(symbol)) AS symbol, trade_date, open, high, low, close,
+         adj_close, volume, loaded_at FROM daily_quotes),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY symbol, trade_date
+      ORDER BY loaded_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+               close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY symbol, trade_date) AS versions,
+    max(loaded_at) OVER (PARTITION BY symbol, trade_date) AS newest_at
+  FROM d),
+newest AS (SELECT * FROM ranked WHERE rn = 1),
+previous AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trade_date
+        ORDER BY loaded_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                 close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS prn
+    FROM ranked WHERE loaded_at < newest_at)
+  WHERE prn = 1)
+SELECT n.symbol, n.trade_date, n.versions, p.loaded_at AS previous_loaded_at, n.loaded_at,
+       (epoch_us(n.loaded_at) - epoch_us(p.loaded_at)) / 3.6e9 AS delay_hours,
+       p.close AS previous_close, n.close, p.volume AS previous_volume, n.volume
+FROM newest n JOIN previous p USING (symbol, trade_date)
+WHERE n.close IS DISTINCT FROM p.close OR n.volume IS DISTINCT FROM p.volume"""

@@ -124,6 +124,37 @@ def species_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
                            index_name="label_index").select("species", "n", "label_index")
 
 
+# --- submission quality per site ------------------------------------------------------
+
+def site_quality(specimens: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per collection site: rows submitted, distinct specimens, repeated rows,
+    specimens missing a measurement, specimens uploaded more than
+    ``late_after_days`` after observation, and specimens without a species.
+
+    Specimens are first reduced per (site, specimen) and then per site, both
+    aggregations combined on the map side, so a site holding a large share of
+    all rows is counted without gathering its rows in one task.
+    """
+    late = F.col("recorded_at") > F.col("observed_at") + F.expr(f"INTERVAL {late_after_days} DAYS")
+    per_specimen = specimens.groupBy("site_code", "specimen_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max((~complete_measurements()).cast("int")).alias("incomplete"),
+        F.max(late.cast("int")).alias("late"),
+        F.max(F.col("species").isNull().cast("int")).alias("unknown"))
+    return per_specimen.groupBy("site_code").agg(
+        F.sum("copies").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_specimens"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("n_repeated_rows"),
+        F.sum("incomplete").cast("bigint").alias("n_incomplete"),
+        F.sum("late").cast("bigint").alias("n_late"),
+        F.sum("unknown").cast("bigint").alias("n_unknown_species"))
+
+
+def site_submission_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission quality counts per collection site."""
+    return site_quality(read_table(spark, data_dir, "specimens"))
+
+
 # --- perceptron chain ------------------------------------------------------------------
 
 @dataclass
@@ -229,3 +260,16 @@ counts AS (SELECT lower(trim(species)) AS species, count(*) AS n FROM one_specim
            WHERE species IS NOT NULL GROUP BY 1)
 SELECT species, n, CAST(row_number() OVER (ORDER BY n DESC, species) - 1 AS DOUBLE) AS label_index
 FROM counts"""
+
+SITE_SUBMISSION_QUALITY_SQL = """
+WITH per_specimen AS (
+  SELECT site_code, specimen_id, count(*) AS copies,
+         max(CASE WHEN sepal_length IS NULL OR sepal_width IS NULL OR petal_length IS NULL
+                    OR petal_width IS NULL THEN 1 ELSE 0 END) AS incomplete,
+         max(CASE WHEN recorded_at > observed_at + INTERVAL 30 DAY THEN 1 ELSE 0 END) AS late,
+         max(CASE WHEN species IS NULL THEN 1 ELSE 0 END) AS unknown
+  FROM specimens GROUP BY site_code, specimen_id)
+SELECT site_code, sum(copies) AS n_rows, count(*) AS n_specimens,
+       sum(copies) - count(*) AS n_repeated_rows, sum(incomplete) AS n_incomplete,
+       sum(late) AS n_late, sum(unknown) AS n_unknown_species
+FROM per_specimen GROUP BY site_code"""

@@ -73,6 +73,7 @@ def start_monthly_mean_close(spark: SparkSession, landing_dir: str, table_dir: s
         result = monthly_mean(bars, "trade_date", "close", by=["symbol"],
                               names=("year", "month", "mean_close"), count_alias="n_bars")
         (result.withColumn(PARTITION_COLUMN, F.make_date("year", "month", F.lit(1)))
+         .hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(monthly_path))
 

@@ -62,3 +62,11 @@ def test_merge_is_idempotent_and_order_independent(spark, scratch_dir):
     got = table.current().select(*CURRENT_COLUMNS).collect()
     cols, expected = duckdb_result(prices.QUOTE_LATEST_MERGE_SQL, data_dir("odd"), RAW_TABLES)
     assert_same_rows(got, CURRENT_COLUMNS, expected, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restatements_match_sql(spark, folder):
+    df = prices.current_bar_restatements(spark, data_dir(folder))
+    cols, expected = duckdb_result(prices.CURRENT_BAR_RESTATEMENTS_SQL, data_dir(folder), RAW_TABLES)
+    assert len(expected) > 0
+    assert_same_rows(df.collect(), df.columns, expected, cols)

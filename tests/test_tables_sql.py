@@ -37,3 +37,11 @@ def test_random_split_is_complete_and_near_weights(spark, scratch_dir):
     assert abs(counts["train"] - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1
     again = specimens.run_random_split(spark, rows, scratch_dir + "/again")
     assert dict(again.counts.collect()) == counts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_quality_matches_sql(spark, folder):
+    df = specimens.site_submission_quality(spark, data_dir(folder))
+    cols, expected = duckdb_result(specimens.SITE_SUBMISSION_QUALITY_SQL, data_dir(folder),
+                                   RAW_TABLES)
+    assert_same_rows(df.collect(), df.columns, expected, cols)
