@@ -92,8 +92,9 @@ def category_slots(examples: DataFrame, width: Column | int,
     # Every slot below the width, including those with no stored entry.  The
     # width and the example count are single values, so broadcasting them is safe.
     width_col = width if isinstance(width, Column) else F.lit(width)
-    slots = (n_examples.select("n_examples", F.explode(F.sequence(F.lit(0), width_col - 1))
-                               .alias("slot"))
+    all_slots = F.when(width_col > 0, F.sequence(F.lit(0), width_col - 1)) \
+        .otherwise(F.array().cast("array<int>"))
+    slots = (n_examples.select("n_examples", F.explode(all_slots).alias("slot"))
              .join(per_slot, "slot", "left")
              .select("slot", F.coalesce("n_nonzero_values", F.lit(0)).alias("n_nonzero_values"),
                      (F.col("n_examples") - F.coalesce("n_nonzero_rows", F.lit(0)) > 0)

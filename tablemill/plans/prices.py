@@ -29,7 +29,7 @@ from tablemill.operators.current import (
     distinct_deliveries,
 )
 from tablemill.operators.merge import CURRENT_COLUMNS, merge_quotes
-from tablemill.operators.profile import describe_columns, schema_profile
+from tablemill.operators.profile import describe_columns, profile_and_summary, schema_profile
 from tablemill.operators.quality import PASSED, check_bars, rule_counts
 from tablemill.operators.relational import preview_rows, ratio_column, threshold_filter
 from tablemill.operators.stats import (
@@ -244,12 +244,14 @@ def run_price_report(spark: SparkSession, quotes: DataFrame, out_dir: str) -> Pr
     """Profile delivered quotes, write current bars with the HV ratio and the
     monthly mean close, and compute the headline statistics per symbol.
 
-    The current bars are computed once (one shuffle) and written; every later
-    statistic reads that table, so the raw input is scanned only for the
-    profile, the summary and the deduplication.
+    The profile and the numeric summary come from one aggregation over the
+    input.  The current bars are computed once (one shuffle) and written;
+    every later statistic reads that table.  All side tables are written
+    under ``out_dir``.
     """
-    profile = schema_profile(quotes, table_name="daily_quotes")
-    summary = describe_columns(quotes, QUOTE_NUMERIC_COLUMNS)
+    profile, summary = profile_and_summary(quotes, QUOTE_NUMERIC_COLUMNS, "daily_quotes")
+    profile.write.mode("errorifexists").parquet(f"{out_dir}/input_profile")
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/input_summary")
     bars_path = f"{out_dir}/current_bars"
     ratio_column(current_bars(quotes), "high", "volume", "hv_ratio") \
         .write.mode("errorifexists").parquet(bars_path)
@@ -258,13 +260,15 @@ def run_price_report(spark: SparkSession, quotes: DataFrame, out_dir: str) -> Pr
     monthly_mean(bars, "trade_date", "close", by=["symbol"],
                  names=("year", "month", "mean_close"), count_alias="n_bars") \
         .write.mode("errorifexists").parquet(monthly_path)
+    daily_path = f"{out_dir}/daily_max_high"
+    grouped_max(bars, ["trade_date"], "high").write.mode("errorifexists").parquet(daily_path)
     return PriceReport(
         headline=headline_stats(bars, by=["symbol"]),
-        profile=profile,
-        summary=summary,
+        profile=spark.read.parquet(f"{out_dir}/input_profile"),
+        summary=spark.read.parquet(f"{out_dir}/input_summary"),
         bars=bars,
         monthly=spark.read.parquet(monthly_path),
-        daily_max=grouped_max(bars, ["trade_date"], "high"),
+        daily_max=spark.read.parquet(daily_path),
     )
 
 

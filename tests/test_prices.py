@@ -70,3 +70,23 @@ def test_restatements_match_sql(spark, folder):
     cols, expected = duckdb_result(prices.CURRENT_BAR_RESTATEMENTS_SQL, data_dir(folder), RAW_TABLES)
     assert len(expected) > 0
     assert_same_rows(df.collect(), df.columns, expected, cols)
+
+
+def test_price_report_side_tables(spark, scratch_dir):
+    from tablemill.sources.tables import read_table
+    quotes = read_table(spark, data_dir("odd"), "daily_quotes")
+    report = prices.run_price_report(spark, quotes, scratch_dir)
+    profile = report.profile.drop("table_name").orderBy("position").collect()
+    expected_profile = prices.raw_table_profile(spark, data_dir("odd"), ("daily_quotes",)) \
+        .drop("table_name").orderBy("position").collect()
+    assert profile == expected_profile
+    cols, expected = duckdb_result(prices.QUOTE_DESCRIBE_SQL, data_dir("odd"), RAW_TABLES)
+    assert_same_rows(report.summary.collect(), report.summary.columns, expected, cols)
+    cols, expected = duckdb_result(prices.MONTHLY_MEAN_CLOSE_BY_SYMBOL_SQL, data_dir("odd"),
+                                   RAW_TABLES)
+    assert_same_rows(report.monthly.collect(), report.monthly.columns, expected, cols)
+    cols, expected = duckdb_result(prices.DAILY_MAX_HIGH_SQL, data_dir("odd"), RAW_TABLES)
+    assert_same_rows(report.daily_max.collect(), report.daily_max.columns, expected, cols)
+    cols, expected = duckdb_result(prices.HV_RATIO_SQL, data_dir("odd"), RAW_TABLES)
+    bars = report.bars.select("symbol", "trade_date", "high", "volume", "hv_ratio")
+    assert_same_rows(bars.collect(), bars.columns, expected, cols)
