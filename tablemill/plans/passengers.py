@@ -9,6 +9,7 @@ hinge-loss linear classifier and the rest are scored.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -29,6 +30,8 @@ from tablemill.operators.relational import drop_columns
 from tablemill.session import run_dir
 from tablemill.sources.tables import read_table
 
+LOG = logging.getLogger("tablemill.passengers")
+
 NUMERIC_COLUMNS = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
 UNUSED_COLUMNS = ["name", "ticket", "cabin", "embarked", "sibsp", "parch"]
 FEATURES = ["pclass", "age", "fare", "sex_index"]
@@ -75,6 +78,8 @@ def prepare_passengers(spark: SparkSession, passengers: DataFrame, out_dir: str
     prepared = keyed_split(prepared, "passenger_id").select(
         "passenger_id", "survived", "pclass", "age", "fare", "sex_index", "features",
         "bucket", "in_train")
+    LOG.info("passenger features: %d of %d passengers skipped for a null sex, age or fare",
+             int(counts["n_skipped"]), int(counts["n_rows"]))
     path = f"{out_dir}/features"
     prepared.write.mode("errorifexists").parquet(path)
     return PassengerFeatures(table=spark.read.parquet(path), n_rows=int(counts["n_rows"]),

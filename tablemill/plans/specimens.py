@@ -13,6 +13,7 @@ submitted many times, does not concentrate work in one task.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,6 +36,8 @@ from tablemill.operators.profile import describe_columns
 from tablemill.session import run_dir
 from tablemill.sources.tables import read_table
 
+LOG = logging.getLogger("tablemill.specimens")
+
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 
@@ -109,6 +112,8 @@ def specimen_feature_table(specimens: DataFrame) -> FeatureVectors:
     vectors = one.where(complete).select(
         "specimen_id", F.array(*[F.col(c).cast("double") for c in MEASUREMENTS]).alias("features"),
         clean_label("species").alias("species"))
+    LOG.info("specimen feature vectors: %d specimens skipped for a null measurement",
+             int(counts["skipped"]))
     return FeatureVectors(vectors=vectors, n_skipped=int(counts["skipped"]))
 
 
