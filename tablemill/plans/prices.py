@@ -284,7 +284,8 @@ def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 #: largest values (the same order as the struct maximum used in Spark).
 CURRENT_BARS_SQL = """
 current_bars AS (
-  SELECT symbol, trade_date, open, high, low, close, adj_close, volume, loaded_at FROM (
+  SELECT symbol, trade_date, open, high, low, close, adj_close, volume,
+         CAST(loaded_at AS TIMESTAMP) AS loaded_at FROM (
     SELECT q.*, row_number() OVER (
       PARTITION BY symbol, trade_date
       ORDER BY loaded_at DESC, open DESC NULLS LAST, high DESC NULLS LAST,
@@ -440,7 +441,8 @@ previous AS (
                  close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS prn
     FROM ranked WHERE loaded_at < newest_at)
   WHERE prn = 1)
-SELECT n.symbol, n.trade_date, n.versions, p.loaded_at AS previous_loaded_at, n.loaded_at,
+SELECT n.symbol, n.trade_date, n.versions, CAST(p.loaded_at AS TIMESTAMP) AS previous_loaded_at,
+       CAST(n.loaded_at AS TIMESTAMP) AS loaded_at,
        (epoch_us(n.loaded_at) - epoch_us(p.loaded_at)) / 3.6e9 AS delay_hours,
        p.close AS previous_close, n.close, p.volume AS previous_volume, n.volume
 FROM newest n JOIN previous p USING (symbol, trade_date)
