@@ -17,11 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-NODE_COLUMNS = ["tree_id", "node_id", "parent_id", "depth", "is_leaf", "feature", "threshold",
-                "left_categories", "left_id", "right_id", "n_train", "impurity", "prediction",
-                "stats"]
-
-
 def _saved_nodes(spark: SparkSession, model, path: str) -> tuple[DataFrame, DataFrame | None]:
     model.write().save(path)
     data = spark.read.parquet(f"{path}/data")

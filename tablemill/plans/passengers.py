@@ -145,7 +145,7 @@ def passenger_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _survival_job(spark, data_dir).weights
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- result SQL ----------------------------------------------------------------------------
 
 _ONE_PER_PASSENGER_SQL = """one_passenger AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY passenger_id) AS rn FROM passengers)

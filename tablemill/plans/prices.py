@@ -278,7 +278,7 @@ def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_price_report(spark, quotes, run_dir(spark, "price_report")).headline
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- result SQL ----------------------------------------------------------------
 
 #: Current bars in SQL: newest delivery per cleaned key, ties broken by the
 #: largest values (the same order as the struct maximum used in Spark).

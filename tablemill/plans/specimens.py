@@ -235,7 +235,7 @@ def specimen_misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame
         "specimen_id", "site_code", *MEASUREMENTS, "species", "predicted_species")
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- result SQL ----------------------------------------------------------------------------
 
 DESCRIBE_SPECIMENS_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,

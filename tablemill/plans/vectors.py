@@ -442,7 +442,7 @@ def learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_df
 
 
-# --- reference SQL -------------------------------------------------------------------
+# --- result SQL ----------------------------------------------------------------------
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ENTRY = r"^[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

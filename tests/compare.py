@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Price-analysis queries against their reference SQL, on clean and odd tables."""
+"""Price-analysis queries against the SQL statement of their results, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql, ordered):
+def test_matches_result_sql(spark, folder, query, sql, ordered):
     df = query(spark, data_dir(folder))
     rows = df.collect()
     cols, expected = duckdb_result(sql, data_dir(folder), RAW_TABLES)

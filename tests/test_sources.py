@@ -31,6 +31,7 @@ def test_csv_round_trip_keeps_values_and_types(spark, scratch_dir):
 
 def test_csv_with_dates_and_empty_fields(spark, scratch_dir):
     path = os.path.join(scratch_dir, "edge.csv")
+    # A made-up CSV with ISO dates and empty fields.
     with open(path, "w") as fh:
         fh.write("Date,Open,Close\n2016-01-04,1.5,\n2016-01-05,,2.25\n")
     rows = read_csv(spark, path).orderBy("Date").collect()
@@ -39,6 +40,7 @@ def test_csv_with_dates_and_empty_fields(spark, scratch_dir):
 
 
 def test_libsvm_round_trip(spark, scratch_dir):
+    # Two made-up examples.
     rows = [(1.0, Vectors.sparse(6, [0, 5], [2.0, 7.5])), (0.0, Vectors.sparse(6, [2], [1.0]))]
     df = spark.createDataFrame(rows, ["label", "features"])
     path = os.path.join(scratch_dir, "vectors")
@@ -49,6 +51,7 @@ def test_libsvm_round_trip(spark, scratch_dir):
 
 def test_libsvm_edge_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "edge.libsvm")
+    # A made-up LIBSVM file: comment, blank line, trailing space, no final newline.
     with open(path, "w") as fh:
         fh.write("# comment\n\n1 2:3 4:5 \n0 1:1")
     back = read_libsvm(spark, path).orderBy("label").collect()

@@ -95,3 +95,30 @@ def test_vector_stream_each_file_once(spark, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [(r.line_no, r.reason) for r in quarantine] == [(3, "index_zero")]
     assert read_stream_examples(spark, out).where(F.col("label") == 2.0).count() == 1
+
+
+def test_specimen_scoring_stream_matches_batch(spark, scratch_dir):
+    from tablemill.plans.specimens import MEASUREMENTS, run_species_model
+    from tablemill.sources.tables import read_table
+    from tablemill.streaming.specimens import read_scored, scoring_chain, start_specimen_scoring
+    from tests.conftest import data_dir
+
+    specimens = read_table(spark, data_dir("sf0.01"), "specimens")
+    model = run_species_model(spark, specimens, os.path.join(scratch_dir, "model"))
+    cut = specimens.select(F.percentile_approx(F.unix_micros("recorded_at"), 0.5)).first()[0]
+    first = specimens.where(F.unix_micros("recorded_at") < cut)
+    rest = specimens.where(F.unix_micros("recorded_at") >= cut)
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    first.coalesce(1).write.parquet(landing)
+    start_specimen_scoring(spark, landing, model.chain_path, out, ck).awaitTermination()
+    rest.coalesce(1).write.mode("append").parquet(landing)
+    first.coalesce(1).write.mode("append").parquet(landing)   # the same uploads again
+    start_specimen_scoring(spark, landing, model.chain_path, out, ck).awaitTermination()
+    scored = {r.specimen_id: r.predicted_species for r in read_scored(spark, out).collect()}
+    complete = specimens.dropDuplicates(["specimen_id"])
+    for c in MEASUREMENTS:
+        complete = complete.where(F.col(c).isNotNull())
+    batch = scoring_chain(model.chain_path).transform(complete).select(
+        "specimen_id", "predicted_species").collect()
+    assert len(scored) == len(batch) == read_scored(spark, out).count()
+    assert all(scored[r.specimen_id] == r.predicted_species for r in batch)

@@ -1,4 +1,4 @@
-"""Specimen and passenger tables that need no model, against reference SQL."""
+"""Specimen and passenger tables that need no model, against the SQL statement of the results."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_result_sql(spark, folder, query, sql):
     df = query(spark, data_dir(folder))
     cols, expected = duckdb_result(sql, data_dir(folder), RAW_TABLES)
     assert_same_rows(df.collect(), df.columns, expected, cols)

@@ -24,6 +24,9 @@ def _lines(spark, rows):
 
 
 def test_parse_rules(spark):
+    # Made-up LIBSVM lines covering a comment, blank, tabs, trailing space, a zero
+    # value, index 0, descending and repeated indices, non-numeric parts and an
+    # unknown file prefix.
     rows = [
         ("binary-001-0000.libsvm", 1, "# exported feature vectors"),
         ("binary-001-0000.libsvm", 2, ""),
@@ -247,6 +250,7 @@ def test_learner_comparison(spark):
 
 
 def test_dense_and_sparse_vectors_agree(spark, scratch_dir):
+    # One made-up example.
     df = spark.createDataFrame([(1.0, [1, 3], [2.0, 5.0], 5)],
                                "label double, indices array<int>, values array<double>, width int") \
         .withColumn("file_name", F.lit("f")).withColumn("line_no", F.lit(1))
@@ -260,7 +264,7 @@ def test_dense_and_sparse_vectors_agree(spark, scratch_dir):
     (vectors.vector_label_index, vectors.VECTOR_LABEL_INDEX_SQL),
     (vectors.binary_naive_bayes_holdout, vectors.BINARY_NAIVE_BAYES_HOLDOUT_SQL),
 ], ids=["vector_line_ingest", "vector_label_index", "binary_naive_bayes_holdout"])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_result_sql(spark, folder, query, sql):
     from tests.compare import assert_same_rows, duckdb_result
     from tests.conftest import RAW_TABLES
     df = query(spark, data_dir(folder))
