@@ -38,8 +38,13 @@ FEATURES = ["pclass", "age", "fare", "sex_index"]
 
 
 def one_per_passenger(passengers: DataFrame) -> DataFrame:
-    """One row per passenger_id (its manifest copies are identical)."""
-    return passengers.dropDuplicates(["passenger_id"])
+    """One row per passenger_id.
+
+    Manifest copies of a passenger are identical in every column, so a
+    whole-row ``distinct`` keeps one row per id as a hash aggregate combined
+    before the shuffle.
+    """
+    return passengers.dropDuplicates()
 
 
 def describe_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +55,9 @@ def describe_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_sex_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sex -> index, most frequent first, ties alphabetical."""
-    one = one_per_passenger(read_table(spark, data_dir, "passengers"))
-    return frequency_index(one, clean_label("sex"), value_name="sex",
+    one = read_table(spark, data_dir, "passengers") \
+        .select("passenger_id", clean_label("sex").alias("sex")).dropDuplicates()
+    return frequency_index(one, "sex", value_name="sex",
                            index_name="sex_index").select("sex", "n", "sex_index")
 
 

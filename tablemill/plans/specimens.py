@@ -42,8 +42,14 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 
 def one_per_specimen(specimens: DataFrame) -> DataFrame:
-    """One row per specimen_id (its submitted copies are identical)."""
-    return specimens.dropDuplicates(["specimen_id"])
+    """One row per specimen_id.
+
+    Submitted copies of a specimen are identical in every column, so a
+    whole-row ``distinct`` keeps one row per id.  It groups on the row itself
+    and needs no aggregation buffer, so Spark plans a hash aggregate,
+    combined before the shuffle.
+    """
+    return specimens.dropDuplicates()
 
 
 def complete_measurements() -> F.Column:
@@ -124,8 +130,9 @@ def specimen_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned species -> class index, most frequent first, ties alphabetical."""
-    one = one_per_specimen(read_table(spark, data_dir, "specimens"))
-    return frequency_index(one, clean_label("species"), value_name="species",
+    one = read_table(spark, data_dir, "specimens") \
+        .select("specimen_id", clean_label("species").alias("species")).dropDuplicates()
+    return frequency_index(one, "species", value_name="species",
                            index_name="label_index").select("species", "n", "label_index")
 
 
