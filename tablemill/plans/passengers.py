@@ -37,20 +37,24 @@ UNUSED_COLUMNS = ["name", "ticket", "cabin", "embarked", "sibsp", "parch"]
 FEATURES = ["pclass", "age", "fare", "sex_index"]
 
 
-def one_per_passenger(passengers: DataFrame) -> DataFrame:
-    """One row per passenger_id.
+def one_per_passenger(passengers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per passenger_id, keeping ``columns`` (all when None).
 
     Manifest copies of a passenger are identical in every column, so a
-    whole-row ``distinct`` keeps one row per id as a hash aggregate combined
-    before the shuffle.
+    ``distinct`` over the kept columns (which include the id) leaves one row
+    per id, as a hash aggregate combined before the shuffle that reads only
+    the kept columns.
     """
+    if columns is not None:
+        passengers = passengers.select(
+            "passenger_id", *[c for c in columns if c != "passenger_id"])
     return passengers.dropDuplicates()
 
 
 def describe_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed summary of each numeric passenger column, one row per passenger."""
-    return describe_columns(one_per_passenger(read_table(spark, data_dir, "passengers")),
-                            NUMERIC_COLUMNS)
+    one = one_per_passenger(read_table(spark, data_dir, "passengers"), NUMERIC_COLUMNS)
+    return describe_columns(one, NUMERIC_COLUMNS)
 
 
 def passenger_sex_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def prepare_passengers(spark: SparkSession, passengers: DataFrame, out_dir: str
                        ) -> PassengerFeatures:
     """Drop unused columns, index sex (fitted on every passenger with a sex)
     and keep complete rows; the prepared table is written and read back."""
-    one = drop_columns(one_per_passenger(passengers), UNUSED_COLUMNS) \
+    one = drop_columns(passengers, UNUSED_COLUMNS).dropDuplicates() \
         .withColumn("sex", clean_label("sex"))
     counts = one.agg(F.count(F.lit(1)).alias("n_rows"),
                      F.count_if(F.col("sex").isNull() | F.col("age").isNull()

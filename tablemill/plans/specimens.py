@@ -41,14 +41,17 @@ LOG = logging.getLogger("tablemill.specimens")
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 
-def one_per_specimen(specimens: DataFrame) -> DataFrame:
-    """One row per specimen_id.
+def one_per_specimen(specimens: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per specimen_id, keeping ``columns`` (all when None).
 
     Submitted copies of a specimen are identical in every column, so a
-    whole-row ``distinct`` keeps one row per id.  It groups on the row itself
-    and needs no aggregation buffer, so Spark plans a hash aggregate,
-    combined before the shuffle.
+    ``distinct`` over the kept columns (which include the id) leaves one row
+    per id.  It groups on the row itself and needs no aggregation buffer, so
+    Spark plans a hash aggregate combined before the shuffle, and the scan
+    reads only the kept columns.
     """
+    if columns is not None:
+        specimens = specimens.select("specimen_id", *[c for c in columns if c != "specimen_id"])
     return specimens.dropDuplicates()
 
 
@@ -61,7 +64,7 @@ def complete_measurements() -> F.Column:
 
 def clean_specimens(specimens: DataFrame) -> DataFrame:
     """One row per specimen with a species and all four measurements."""
-    return (one_per_specimen(specimens)
+    return (one_per_specimen(specimens, [*MEASUREMENTS, "species"])
             .withColumn("species", clean_label("species"))
             .where(F.col("species").isNotNull() & complete_measurements()))
 
@@ -112,7 +115,7 @@ class FeatureVectors:
 
 
 def specimen_feature_table(specimens: DataFrame) -> FeatureVectors:
-    one = one_per_specimen(specimens)
+    one = one_per_specimen(specimens, [*MEASUREMENTS, "species"])
     complete = complete_measurements()
     counts = one.agg(F.count_if(~complete).alias("skipped")).first()
     vectors = one.where(complete).select(
@@ -192,7 +195,8 @@ def fit_species_chain(clean: DataFrame, train: DataFrame, max_iter: int = 200,
 
 
 def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -> SpeciesModel:
-    one = one_per_specimen(specimens).withColumn("species", clean_label("species"))
+    one = one_per_specimen(specimens, ["site_code", *MEASUREMENTS, "species"]) \
+        .withColumn("species", clean_label("species"))
     one_path = f"{out_dir}/specimens"
     keyed_split(one, "specimen_id").write.mode("errorifexists").parquet(one_path)
     one = spark.read.parquet(one_path)
