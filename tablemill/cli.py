@@ -29,6 +29,8 @@ JOBS = {
     "daily_max_high": prices.daily_max_high,
     "hv_ratio": prices.hv_ratio,
     "quote_csv_ingest": csv_prices.quote_csv_ingest,
+    "quote_line_quarantine": csv_prices.quote_line_quarantine,
+    "vector_line_quarantine": vectors.vector_line_quarantine,
     "csv_price_report": csv_prices.csv_price_report,
     "csv_monthly_mean_close": csv_prices.csv_monthly_mean_close,
     "vector_line_ingest": vectors.vector_line_ingest,

@@ -96,6 +96,12 @@ def vector_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_vector_line_ingest(spark, lines, run_dir(spark, "vector_line_ingest")).examples
 
 
+def vector_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid LIBSVM lines with the reason each was rejected."""
+    lines = read_table(spark, data_dir, "vector_lines")
+    return run_vector_line_ingest(spark, lines, run_dir(spark, "vector_line_quarantine")).quarantine
+
+
 def vector_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, each label's count, dictionary index and share."""
     ingest = run_vector_line_ingest(spark, read_table(spark, data_dir, "vector_lines"),
@@ -481,6 +487,23 @@ vector_examples AS (
 
 VECTOR_LINE_INGEST_SQL = f"WITH {VECTOR_EXAMPLES_SQL} SELECT * FROM vector_examples"
 
+#: Rejected LIBSVM lines and the first rule each breaks.
+VECTOR_LINE_QUARANTINE_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
+checked AS (
+  SELECT p.*, v.line,
+         coalesce(list_bool_and(list_transform(p.idx, lambda i: i IS NOT NULL)), true) AS idx_ok
+  FROM vector_parts p JOIN vector_lines v USING (file_name, line_no))
+SELECT file_name, line_no, line,
+       CASE WHEN dataset IS NULL THEN 'unknown_dataset'
+            WHEN NOT regexp_matches(label_text, '{_NUMBER}') THEN 'bad_label'
+            WHEN NOT entries_ok OR NOT idx_ok THEN 'bad_entry'
+            WHEN list_min(idx) < 1 THEN 'index_zero'
+            ELSE 'not_ascending' END AS reason
+FROM checked
+WHERE NOT (dataset IS NOT NULL AND regexp_matches(label_text, '{_NUMBER}') AND entries_ok
+           AND idx_ok AND coalesce(list_min(idx), 1) >= 1
+           AND list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx))"""
+
 VECTOR_LINE_STREAM_INGEST_SQL = f"""WITH {VECTOR_EXAMPLES_SQL}
 SELECT dataset, file_name, line_no, label, indices, "values" FROM vector_examples"""
 

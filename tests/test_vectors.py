@@ -270,3 +270,12 @@ def test_matches_result_sql(spark, folder, query, sql):
     df = query(spark, data_dir(folder))
     cols, expected = duckdb_result(sql, data_dir(folder), RAW_TABLES)
     assert_same_rows(df.collect(), df.columns, expected, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_vector_quarantine_matches_sql(spark, folder):
+    from tests.compare import assert_same_rows, duckdb_result
+    from tests.conftest import RAW_TABLES
+    df = vectors.vector_line_quarantine(spark, data_dir(folder))
+    cols, expected = duckdb_result(vectors.VECTOR_LINE_QUARANTINE_SQL, data_dir(folder), RAW_TABLES)
+    assert_same_rows(df.collect(), df.columns, expected, cols)
