@@ -21,6 +21,7 @@ JOBS = {
     "quote_latest_merge": prices.quote_latest_merge,
     "quote_quality_check": prices.quote_quality_check,
     "current_bar_restatements": prices.current_bar_restatements,
+    "quote_delivery_lag": prices.quote_delivery_lag,
     "raw_table_profile": prices.raw_table_profile,
     "quote_describe": prices.quote_describe,
     "monthly_mean_close": prices.monthly_mean_close,

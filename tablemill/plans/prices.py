@@ -27,6 +27,7 @@ from tablemill.operators.current import (
     current_bars,
     current_bars_with_versions,
     distinct_deliveries,
+    normalize_quotes,
 )
 from tablemill.operators.merge import CURRENT_COLUMNS, merge_quotes
 from tablemill.operators.profile import describe_columns, profile_and_summary, schema_profile
@@ -208,6 +209,33 @@ def restatements(quotes: DataFrame) -> DataFrame:
         delay.alias("delay_hours"), "previous_close", "close", "previous_volume", "volume")
 
 
+def delivery_lag(quotes: DataFrame, late_after_hours: float = 48.0) -> DataFrame:
+    """Per symbol and calendar month: bars, mean and largest delay of each bar's
+    first delivery after the start (UTC) of its trade date (hours), and bars first
+    delivered more than ``late_after_hours`` late.
+
+    Two hash aggregations, both combined on the map side: the first delivery
+    per bar, then the monthly figures.
+    """
+    first = normalize_quotes(quotes).groupBy(*QUOTE_KEY).agg(
+        F.min("loaded_at").alias("first_loaded_at"))
+    # Midnight UTC of the trade date, independent of the session time zone.
+    start = F.unix_date("trade_date").cast("long") * F.lit(86_400_000_000)
+    delay = ((F.unix_micros("first_loaded_at") - start) / F.lit(3.6e9)).alias("delay_hours")
+    return (first.select("symbol", F.year("trade_date").alias("year"),
+                         F.month("trade_date").alias("month"), delay)
+            .groupBy("symbol", "year", "month")
+            .agg(F.count(F.lit(1)).alias("n_bars"),
+                 F.avg("delay_hours").alias("mean_delay_hours"),
+                 F.max("delay_hours").alias("max_delay_hours"),
+                 F.count_if(F.col("delay_hours") > late_after_hours).alias("n_late")))
+
+
+def quote_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivery delay of each symbol's bars."""
+    return delivery_lag(read_table(spark, data_dir, "daily_quotes"))
+
+
 def current_bar_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restated bars: newest delivery versus the one before it, with the delay."""
     return restatements(read_table(spark, data_dir, "daily_quotes"))
@@ -447,3 +475,19 @@ SELECT n.symbol, n.trade_date, n.versions, CAST(p.loaded_at AS TIMESTAMP) AS pre
        p.close AS previous_close, n.close, p.volume AS previous_volume, n.volume
 FROM newest n JOIN previous p USING (symbol, trade_date)
 WHERE n.close IS DISTINCT FROM p.close OR n.volume IS DISTINCT FROM p.volume"""
+
+#: First delivery delay per bar, summarised per symbol and month.
+QUOTE_DELIVERY_LAG_SQL = """
+WITH first AS (
+  SELECT upper(trim(symbol)) AS symbol, trade_date, min(loaded_at) AS first_loaded_at
+  FROM daily_quotes GROUP BY 1, 2),
+delays AS (
+  SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year,
+         CAST(month(trade_date) AS INTEGER) AS month,
+         (epoch_us(first_loaded_at) - epoch_us(CAST(trade_date AS TIMESTAMP))) / 3.6e9
+           AS delay_hours
+  FROM first)
+SELECT symbol, year, month, count(*) AS n_bars, avg(delay_hours) AS mean_delay_hours,
+       max(delay_hours) AS max_delay_hours,
+       count(*) FILTER (WHERE delay_hours > 48) AS n_late
+FROM delays GROUP BY ALL"""

@@ -90,3 +90,10 @@ def test_price_report_side_tables(spark, scratch_dir):
     cols, expected = duckdb_result(prices.HV_RATIO_SQL, data_dir("odd"), RAW_TABLES)
     bars = report.bars.select("symbol", "trade_date", "high", "volume", "hv_ratio")
     assert_same_rows(bars.collect(), bars.columns, expected, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_lag_matches_sql(spark, folder):
+    df = prices.quote_delivery_lag(spark, data_dir(folder))
+    cols, expected = duckdb_result(prices.QUOTE_DELIVERY_LAG_SQL, data_dir(folder), RAW_TABLES)
+    assert_same_rows(df.collect(), df.columns, expected, cols)
