@@ -504,6 +504,32 @@ WHERE NOT (dataset IS NOT NULL AND regexp_matches(label_text, '{_NUMBER}') AND e
            AND idx_ok AND coalesce(list_min(idx), 1) >= 1
            AND list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx))"""
 
+#: Categorical slots of the binary vectors (at most 4 distinct values, absent = 0)
+#: and the code of each value: 0 first, then ascending.
+VECTOR_CATEGORY_SLOTS_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
+bin AS (SELECT * FROM vector_examples WHERE dataset = 'binary'),
+totals AS (SELECT count(*) AS n_examples, max(width) AS width FROM bin),
+entries AS (SELECT unnest(indices) AS slot, unnest("values") AS value FROM bin),
+per_value AS (SELECT slot, value, count(*) AS n FROM entries GROUP BY slot, value),
+per_slot AS (SELECT slot, count(*) AS nz_values, sum(n) AS nz_rows FROM per_value GROUP BY slot),
+all_slots AS (SELECT unnest(range(0, coalesce((SELECT width FROM totals), 0))) AS slot),
+slots AS (
+  SELECT a.slot,
+         (SELECT n_examples FROM totals) - coalesce(p.nz_rows, 0) > 0 AS has_zero,
+         coalesce(p.nz_values, 0)
+           + CASE WHEN (SELECT n_examples FROM totals) - coalesce(p.nz_rows, 0) > 0
+                  THEN 1 ELSE 0 END AS n_values
+  FROM all_slots a LEFT JOIN per_slot p ON p.slot = a.slot),
+vals AS (
+  SELECT v.slot, v.value, s.n_values FROM per_value v JOIN slots s ON s.slot = v.slot
+  WHERE s.n_values <= 4
+  UNION ALL
+  SELECT slot, 0.0 AS value, n_values FROM slots WHERE n_values <= 4 AND has_zero)
+SELECT CAST(slot AS INTEGER) AS slot, value, CAST(n_values AS INTEGER) AS n_values,
+       CAST(row_number() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1 AS INTEGER)
+         AS code
+FROM vals"""
+
 VECTOR_LINE_STREAM_INGEST_SQL = f"""WITH {VECTOR_EXAMPLES_SQL}
 SELECT dataset, file_name, line_no, label, indices, "values" FROM vector_examples"""
 

@@ -279,3 +279,21 @@ def test_vector_quarantine_matches_sql(spark, folder):
     df = vectors.vector_line_quarantine(spark, data_dir(folder))
     cols, expected = duckdb_result(vectors.VECTOR_LINE_QUARANTINE_SQL, data_dir(folder), RAW_TABLES)
     assert_same_rows(df.collect(), df.columns, expected, cols)
+
+
+def test_category_slots_query_matches_sql(spark, scratch_dir):
+    import os
+
+    from tests.compare import assert_same_rows, duckdb_result
+    # A made-up binary file with a few low-cardinality slots, a repeated line,
+    # a comment and one invalid line.
+    lines = ["# made up", "1 1:3 2:7 5:1", "0 2:7 3:2", "1 1:4 2:8 3:2 6:9", "1 1:4 2:8 3:2 6:9",
+             "0 3:5", "1 0:1", "0 2:9 4:1 6:8", "1 6:7 7:1"]
+    rows = [("binary-000-0000.libsvm", i + 1, t) for i, t in enumerate(lines)]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, "file_name string, line_no long, line string") \
+        .coalesce(1).write.parquet(os.path.join(folder, "vector_lines.parquet"))
+    df = vectors.vector_category_slots(spark, folder)
+    cols, expected = duckdb_result(vectors.VECTOR_CATEGORY_SLOTS_SQL, folder, ["vector_lines"])
+    assert len(expected) > 0
+    assert_same_rows(df.collect(), df.columns, expected, cols)
