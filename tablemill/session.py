@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions of about this size; AQE merges smaller ones, so the
+    # shuffle partition count can be set for the largest shuffle of a job.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of this size; the raw tables are read in parallel by split.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
