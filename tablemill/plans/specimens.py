@@ -285,7 +285,8 @@ WITH per_specimen AS (
          max(CASE WHEN recorded_at > observed_at + INTERVAL 30 DAY THEN 1 ELSE 0 END) AS late,
          max(CASE WHEN species IS NULL THEN 1 ELSE 0 END) AS unknown
   FROM specimens GROUP BY site_code, specimen_id)
-SELECT site_code, sum(copies) AS n_rows, count(*) AS n_specimens,
-       sum(copies) - count(*) AS n_repeated_rows, sum(incomplete) AS n_incomplete,
-       sum(late) AS n_late, sum(unknown) AS n_unknown_species
+SELECT site_code, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_specimens,
+       CAST(sum(copies) - count(*) AS BIGINT) AS n_repeated_rows,
+       CAST(sum(incomplete) AS BIGINT) AS n_incomplete,
+       CAST(sum(late) AS BIGINT) AS n_late, CAST(sum(unknown) AS BIGINT) AS n_unknown_species
 FROM per_specimen GROUP BY site_code"""
