@@ -13,6 +13,7 @@ so every learner and every run sees the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -424,155 +425,34 @@ def binary_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- all six learners on one split -------------------------------------------------------------
 
-def learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_comparison(spark: SparkSession, data_dir: str, parallelism: int = 3) -> DataFrame:
     """Held-out accuracy of the six classifier configurations on one keyed split
-    of the binary vectors; every learner reads the same prepared examples."""
+    of the binary vectors; every learner reads the same prepared examples.
+
+    The six fits are independent, so up to ``parallelism`` of them run at once
+    (as ``CrossValidator(parallelism=...)`` does): on a cluster that one fit
+    does not fill, their jobs overlap.  Seeds are fixed, so results do not
+    depend on the order in which fits finish.
+    """
     out = run_dir(spark, "learner_comparison")
     examples = prepare_examples(spark, data_dir, BINARY, out)
     train, test = _parts(examples)
-    summaries = {
-        "decision_tree": run_tree_holdout(spark, examples, f"{out}/tree").summary,
-        "random_forest": run_indexed_chain(spark, examples, f"{out}/forest",
-                                           random_forest()).summary,
-        "boosted_3": run_boosted_holdout(spark, examples, f"{out}/boosted_3").summary,
-        "boosted_10": run_indexed_chain(spark, examples, f"{out}/boosted_10",
-                                        boosted_trees(max_iter=10)).summary,
-        "linear_svm": holdout_summary(
+    runs = {
+        "decision_tree": lambda: run_tree_holdout(spark, examples, f"{out}/tree").summary,
+        "random_forest": lambda: run_indexed_chain(spark, examples, f"{out}/forest",
+                                                   random_forest()).summary,
+        "boosted_3": lambda: run_boosted_holdout(spark, examples, f"{out}/boosted_3").summary,
+        "boosted_10": lambda: run_indexed_chain(spark, examples, f"{out}/boosted_10",
+                                                boosted_trees(max_iter=10)).summary,
+        "linear_svm": lambda: holdout_summary(
             linear_svm(max_iter=10, reg_param=0.1).fit(train).transform(test), 0),
-        "naive_bayes": run_naive_bayes_holdout(spark, examples).summary,
+        "naive_bayes": lambda: run_naive_bayes_holdout(spark, examples).summary,
     }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(run) for name, run in runs.items()}
+        summaries = {name: future.result() for name, future in futures.items()}
     out_df = None
     for name, summary in summaries.items():
         row = summary.select(F.lit(name).alias("learner"), "n_test", "accuracy", "test_error")
         out_df = row if out_df is None else out_df.unionByName(row)
     return out_df
-
-
-# --- result SQL ----------------------------------------------------------------------
-
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ENTRY = r"^[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-#: Valid LIBSVM lines parsed in SQL (DuckDB dialect), one row per example.
-VECTOR_EXAMPLES_SQL = rf"""
-vector_src AS (
-  SELECT file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t,
-         CASE WHEN starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'binary-') THEN 'binary'
-              WHEN starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'multiclass-')
-                THEN 'multiclass' END AS dataset
-  FROM vector_lines),
-vector_tokens AS (
-  SELECT *, regexp_split_to_array(t, '[ \t]+') AS tok FROM vector_src
-  WHERE t <> '' AND NOT starts_with(t, '#')),
-vector_parts AS (
-  SELECT dataset, file_name, line_no, tok[1] AS label_text,
-         list_transform(tok[2:], lambda e: TRY_CAST(split_part(e, ':', 1) AS INTEGER)) AS idx,
-         list_transform(tok[2:], lambda e: TRY_CAST(split_part(e, ':', 2) AS DOUBLE)) AS vals,
-         coalesce(list_bool_and(list_transform(tok[2:], lambda e: regexp_matches(e, '{_ENTRY}'))),
-                  true) AS entries_ok
-  FROM vector_tokens),
-vector_valid AS (
-  SELECT * FROM vector_parts
-  WHERE dataset IS NOT NULL AND regexp_matches(label_text, '{_NUMBER}') AND entries_ok
-    AND coalesce(list_bool_and(list_transform(idx, lambda i: i IS NOT NULL AND i >= 1)), true)
-    AND list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx)),
-vector_examples AS (
-  SELECT dataset, file_name, line_no, CAST(label_text AS DOUBLE) AS label,
-         list_transform(list_filter(idx, lambda x, i: vals[i] <> 0),
-                        lambda x: CAST(x - 1 AS INTEGER)) AS indices,
-         list_filter(vals, lambda v: v <> 0) AS "values",
-         CAST(max(coalesce(list_max(idx), 0)) OVER (PARTITION BY dataset) AS INTEGER) AS width
-  FROM vector_valid)
-"""
-
-VECTOR_LINE_INGEST_SQL = f"WITH {VECTOR_EXAMPLES_SQL} SELECT * FROM vector_examples"
-
-#: Rejected LIBSVM lines and the first rule each breaks.
-VECTOR_LINE_QUARANTINE_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
-checked AS (
-  SELECT p.*, v.line,
-         coalesce(list_bool_and(list_transform(p.idx, lambda i: i IS NOT NULL)), true) AS idx_ok
-  FROM vector_parts p JOIN vector_lines v USING (file_name, line_no))
-SELECT file_name, line_no, line,
-       CASE WHEN dataset IS NULL THEN 'unknown_dataset'
-            WHEN NOT regexp_matches(label_text, '{_NUMBER}') THEN 'bad_label'
-            WHEN NOT entries_ok OR NOT idx_ok THEN 'bad_entry'
-            WHEN list_min(idx) < 1 THEN 'index_zero'
-            ELSE 'not_ascending' END AS reason
-FROM checked
-WHERE NOT (dataset IS NOT NULL AND regexp_matches(label_text, '{_NUMBER}') AND entries_ok
-           AND idx_ok AND coalesce(list_min(idx), 1) >= 1
-           AND list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx))"""
-
-#: Categorical slots of the binary vectors (at most 4 distinct values, absent = 0)
-#: and the code of each value: 0 first, then ascending.
-VECTOR_CATEGORY_SLOTS_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
-bin AS (SELECT * FROM vector_examples WHERE dataset = 'binary'),
-totals AS (SELECT count(*) AS n_examples, max(width) AS width FROM bin),
-entries AS (SELECT unnest(indices) AS slot, unnest("values") AS value FROM bin),
-per_value AS (SELECT slot, value, count(*) AS n FROM entries GROUP BY slot, value),
-per_slot AS (SELECT slot, count(*) AS nz_values, sum(n) AS nz_rows FROM per_value GROUP BY slot),
-all_slots AS (SELECT unnest(range(0, coalesce((SELECT width FROM totals), 0))) AS slot),
-slots AS (
-  SELECT a.slot,
-         (SELECT n_examples FROM totals) - coalesce(p.nz_rows, 0) > 0 AS has_zero,
-         coalesce(p.nz_values, 0)
-           + CASE WHEN (SELECT n_examples FROM totals) - coalesce(p.nz_rows, 0) > 0
-                  THEN 1 ELSE 0 END AS n_values
-  FROM all_slots a LEFT JOIN per_slot p ON p.slot = a.slot),
-vals AS (
-  SELECT v.slot, v.value, s.n_values FROM per_value v JOIN slots s ON s.slot = v.slot
-  WHERE s.n_values <= 4
-  UNION ALL
-  SELECT slot, 0.0 AS value, n_values FROM slots WHERE n_values <= 4 AND has_zero)
-SELECT CAST(slot AS INTEGER) AS slot, value, CAST(n_values AS INTEGER) AS n_values,
-       CAST(row_number() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1 AS INTEGER)
-         AS code
-FROM vals"""
-
-VECTOR_LINE_STREAM_INGEST_SQL = f"""WITH {VECTOR_EXAMPLES_SQL}
-SELECT dataset, file_name, line_no, label, indices, "values" FROM vector_examples"""
-
-VECTOR_LABEL_INDEX_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
-counts AS (SELECT dataset, label, count(*) AS n FROM vector_examples GROUP BY 1, 2)
-SELECT dataset, label, n,
-       CAST(row_number() OVER (PARTITION BY dataset ORDER BY n DESC, CAST(label AS VARCHAR)) - 1
-            AS DOUBLE) AS label_index,
-       n / sum(n) OVER (PARTITION BY dataset) AS share
-FROM counts"""
-
-#: Multinomial naive Bayes with smoothing 1 on the keyed 70% of the binary
-#: examples, scored on the rest: exact held-out accuracy.
-BINARY_NAIVE_BAYES_HOLDOUT_SQL = f"""WITH {VECTOR_EXAMPLES_SQL},
-bin_examples AS (
-  SELECT *, CAST('0x' || substr(md5('1234:' || file_name || ':' || CAST(line_no AS VARCHAR)),
-                                1, 8) AS BIGINT) % 100 AS bucket
-  FROM vector_examples WHERE dataset = 'binary'),
-nb_train AS (SELECT * FROM bin_examples WHERE bucket < 70),
-nb_test AS (SELECT * FROM bin_examples WHERE bucket >= 70),
-dims AS (SELECT (SELECT count(*) FROM nb_train) AS n_train,
-                (SELECT count(DISTINCT label) FROM nb_train) AS k,
-                (SELECT max(width) FROM bin_examples) AS d),
-priors AS (SELECT label, count(*) AS n_c FROM nb_train GROUP BY label),
-entries AS (SELECT label, unnest(indices) AS j, unnest("values") AS v FROM nb_train),
-feature_sums AS (SELECT label, j, sum(v) AS s_cj FROM entries GROUP BY label, j),
-label_sums AS (SELECT p.label, coalesce(sum(f.s_cj), 0) AS s_c
-               FROM priors p LEFT JOIN feature_sums f USING (label) GROUP BY p.label),
-model AS (SELECT p.label, ln((p.n_c + 1.0) / (dims.n_train + dims.k)) AS log_prior,
-                 l.s_c + dims.d AS denom
-          FROM priors p JOIN label_sums l USING (label) JOIN dims ON true),
-test_entries AS (SELECT file_name, line_no, unnest(indices) AS j, unnest("values") AS v FROM nb_test),
-scores AS (
-  SELECT t.file_name, t.line_no, t.label AS truth, m.label,
-         m.log_prior + coalesce(sum(e.v * ln((coalesce(f.s_cj, 0) + 1.0) / m.denom)), 0) AS raw
-  FROM nb_test t JOIN model m ON true
-  LEFT JOIN test_entries e ON e.file_name = t.file_name AND e.line_no = t.line_no
-  LEFT JOIN feature_sums f ON f.label = m.label AND f.j = e.j
-  GROUP BY t.file_name, t.line_no, t.label, m.label, m.log_prior),
-predicted AS (
-  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY raw DESC, label) AS rn
-  FROM scores)
-SELECT (SELECT n_train FROM dims) AS n_train,
-       (SELECT count(*) FROM nb_test) AS n_test,
-       avg(CASE WHEN label = truth THEN 1.0 ELSE 0.0 END) AS accuracy
-FROM predicted WHERE rn = 1"""
