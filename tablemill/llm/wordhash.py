@@ -34,6 +34,7 @@ def _random_odd(count: int, seed: int) -> np.ndarray:
 
 #: What each byte adds to its word's hash: upper-case letters as lower-case, white space nothing.
 BYTE_VALUES = np.where(INSIDE, _random_odd(256, 11)[LOWER], 0).astype(np.uint64)
+CASED_VALUES = np.where(INSIDE, _random_odd(256, 11), 0).astype(np.uint64)
 ORDER_VALUES = _random_odd(64, 23)
 
 
@@ -65,7 +66,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text"
 class Words:
     """The words of a block: ``hashes``, and ``bounds`` of each text's words."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool = True):
         inside = INSIDE.take(data, mode="clip")
         opens = np.empty(len(data), bool)
         opens[:1] = True
@@ -79,12 +80,16 @@ class Words:
         first = int(self._starts[0]) if len(self._starts) else len(data)
         place = np.arange(first, len(data)) - np.repeat(self._starts, self._stops - self._starts)
         weights = _random_odd(int(place.max(initial=0)) + 1, 37)
-        terms = BYTE_VALUES.take(data[first:], mode="clip")
+        terms = (BYTE_VALUES if fold_case else CASED_VALUES).take(data[first:], mode="clip")
         terms *= weights.take(place, mode="clip")
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(terms, out=self._sums[first + 1:])
         self.hashes = mix(self._sums[self._stops] - self._sums[self._starts])
 
+    def spans(self, chosen: np.ndarray) -> list[tuple[int, int]]:
+        """Byte ranges of the chosen words, each with the white space behind it."""
+        return list(zip(self._starts[chosen].tolist(), self._stops[chosen].tolist()))
+
     def prefixes(self, length: int) -> np.ndarray:
         """Hash of each word's first ``length`` bytes (the whole of shorter words)."""
         stops = np.minimum(self._starts + length, self._stops)
