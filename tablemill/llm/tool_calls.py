@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tablemill.llm.storage import stored
 
@@ -61,10 +61,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, Struc
     valid, canonical = F.lit(None).cast("boolean"), F.lit(None).cast("string")
     for name, schema in tools.items():
         fields = StructType(sorted(schema.fields, key=lambda field: field.name))
-        loose = StructType().add("_bad", "string")
+        loose = StructType().add("_bad", StringType())
         for field in fields:
             # A reference stands in for a value of any type.
-            loose.add(field.name, "string")
+            loose.add(field.name, StringType())
         parsed = F.from_json("arguments", loose, {"columnNameOfCorruptRecord": "_bad"})
         checks = [parsed.isNotNull(), parsed["_bad"].isNull(), F.size(F.array_except(
             F.json_object_keys("arguments"), F.array(*[F.lit(field.name) for field in fields]))) == 0]
