@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.storage import read_table
+from tablemill.llm.storage import read_table, stored
 from tablemill.llm.wordhash import Words, text_blocks
 
 #: At most this many labelled rows are learnt from, chosen by a hash of their ``doc_id``.
@@ -82,29 +82,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LikelihoodRatio:
     """Log of a word's toxic over its ordinary likelihood, from the counts of both classes."""
 
-    def __init__(self, word, stem, root, toxic, ordinary, roots):
+    def __init__(self, words: np.ndarray, stems: np.ndarray, roots: np.ndarray):
+        """``words``: word, stem, toxic and ordinary texts of words seen more than once.
+        ``stems``: stem, root, toxic and ordinary words, and the texts these have in all."""
         common = (roots + 1) / (roots + 1).sum()
-        stems = np.stack([np.bincount(stem, n > 0, 1 << STEM_BITS) for n in (toxic, ordinary)])
-        root_of = np.zeros(1 << STEM_BITS, np.int64)
-        root_of[stem] = root
+        word, stem, counts = words[:, 0], words[:, 1], words[:, 2:4].T
+        root_of, totals = np.zeros(1 << STEM_BITS, np.int64), stems[:, 4:6].sum(0)[:, None]
+        root_of[stems[:, 0]] = stems[:, 1]
+        stems = np.stack([np.bincount(stems[:, 0], n, 1 << STEM_BITS) for n in stems[:, 2:4].T])
         seen = np.flatnonzero(stems.sum(0))
         kinds = np.stack([np.bincount(root_of[seen], n[seen] > 0, 1 << ROOT_BITS) for n in stems])
         by_root = self._smooth(kinds, common[None])
         by_stem = self._smooth(stems, by_root[:, root_of])
         # Types of a stem share its mass evenly, in both classes alike.
         share = by_stem[:, stem] / np.maximum(1, stems.sum(0))[stem]
-        by_word = self._smooth(np.stack([toxic, ordinary]), share)
+        by_word = self._smooth(counts, share, totals, stems.sum(1, keepdims=True))
         self.words = np.full(1 << WORD_BITS, np.nan, np.float32)
-        often = toxic + ordinary > 1
-        self.words[word[often]] = self._certain(by_word, np.stack([toxic, ordinary]))[often]
+        self.words[word] = self._certain(by_word, counts)
         self.stems = np.where(stems.sum(0) > 0, self._certain(by_stem, stems), np.nan).astype(np.float32)
         self.roots = self._certain(by_root, kinds).astype(np.float32)
 
     @staticmethod
-    def _smooth(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    def _smooth(counts: np.ndarray, backoff: np.ndarray, total=None, kinds=None) -> np.ndarray:
         """Discounted shares of each class, with the mass taken off given to ``backoff``."""
-        total = np.maximum(1, counts.sum(1, keepdims=True))
-        freed = DISCOUNT * (counts > 0).sum(1, keepdims=True) / total
+        total = np.maximum(1, counts.sum(1, keepdims=True) if total is None else total)
+        freed = DISCOUNT * ((counts > 0).sum(1, keepdims=True) if kinds is None else kinds) / total
         return np.maximum(counts - DISCOUNT, 0) / total + np.maximum(freed, 1e-6) * backoff
 
     @staticmethod
@@ -165,14 +167,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.broadcast(known), "doc_id", "left").withColumn("part", fold(F.col("doc_id")).cast("int"))
 
     taught = F.when(F.col("part") < 2, F.col("toxic")).alias("toxic")
-    counts = texts.select("text", taught).mapInArrow(_count, COUNT_SCHEMA).groupBy("word", "stem", "root").agg(
-        *[F.sum(name).alias(name) for name in ("toxic", "ordinary", "tokens")]).toPandas()
-    of_words = counts["word"].notna()
+    counts = stored(texts.select("text", taught).mapInArrow(_count, COUNT_SCHEMA).groupBy("word", "stem", "root").agg(
+        *[F.sum(name).alias(name) for name in ("toxic", "ordinary", "tokens")]), "toxicity")
+
+    def brought(frame: DataFrame) -> np.ndarray:
+        """The rows of a table that the numbers of slots bound."""
+        return np.column_stack([column.to_numpy() for column in frame.toArrow().columns]).astype(np.int64)
+
+    words = counts.where("word is not null")
     roots = np.zeros(1 << ROOT_BITS)
-    roots[counts["root"][~of_words]] = counts["tokens"][~of_words]
-    columns = counts[of_words].sort_values(["toxic", "ordinary"])
-    ratio = LikelihoodRatio(*[columns[name].to_numpy(np.int64) for name in (
-        "word", "stem", "root", "toxic", "ordinary")], roots)
+    shared = brought(counts.where("word is null").select("root", "tokens"))
+    roots[shared[:, 0]] = shared[:, 1]
+    ratio = LikelihoodRatio(
+        # Words that share a slot count as one, under the stem of the more frequent.
+        brought(words.groupBy("word").agg(F.max_by("stem", F.col("toxic") + F.col("ordinary")), F.sum("toxic"),
+                                          F.sum("ordinary")).where("`sum(toxic)` + `sum(ordinary)` > 1")),
+        brought(words.groupBy("stem", "root").agg(
+            F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0), F.sum("toxic"), F.sum("ordinary"))),
+        roots)
 
     features = texts.select("doc_id", "text", "toxic", "part").mapInArrow(_features(ratio), FEATURE_SCHEMA)
     held = texts.where("part = 3 and toxic is not null").select("doc_id", "text", "toxic", "part").mapInArrow(
