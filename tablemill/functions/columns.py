@@ -57,7 +57,7 @@ def pearson_corr(x: Column | str, y: Column | str) -> Column:
 
     Null when fewer than two such rows exist or either column has zero
     variance over them (Spark's ``corr`` would give NaN there).  The value is
-    clamped to [-1, 1] against rounding.
+    clamped to [-1, 1] against rounding; it is NaN when a value is NaN.
     """
     xd, yd = _col(x).cast("double"), _col(y).cast("double")
     sxy = F.regr_sxy(yd, xd)
@@ -66,4 +66,4 @@ def pearson_corr(x: Column | str, y: Column | str) -> Column:
     n = F.regr_count(yd, xd)
     raw = F.try_divide(sxy, F.sqrt(sxx * syy))
     clamped = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), clamped)
+    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.when(F.isnan(raw), raw).otherwise(clamped))

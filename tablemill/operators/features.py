@@ -124,12 +124,18 @@ def keyed_split(df: DataFrame, key: str | Column, train_pct: int = 70, seed: int
              .withColumn("in_train", F.col("bucket") < train_pct)
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 1234
-                 ) -> list[DataFrame]:
-    """Seeded random split into disjoint parts of approximate size.
+def random_split(df: DataFrame, names: Sequence[str] = ("train", "test"),
+                 weights: Sequence[float] = (0.7, 0.3), seed: int = 1234) -> DataFrame:
+    """Seeded random split: adds ``part``, one of ``names`` with shares like ``weights``.
 
-    Each row lands in exactly one part.  The parts are reproducible for the
-    same stored input and partitioning; use :func:`keyed_split` when they must
-    not depend on partitioning.
+    ``df`` is a table as read from Parquet files.  The draw of a row is a hash of the
+    seed, its file and its place in the file, so the parts stay the same
+    however the files are divided among tasks.
     """
-    return df.randomSplit(list(weights), seed)
+    draws = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(draws))
+    part, reached = F.lit(names[-1]), sum(weights)
+    for name, weight in reversed(list(zip(names[:-1], weights[:-1]))):
+        reached -= weights[names.index(name) + 1]
+        part = F.when(draw < int(draws * reached / sum(weights)), F.lit(name)).otherwise(part)
+    return df.withColumn("part", part)

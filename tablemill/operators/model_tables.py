@@ -30,7 +30,7 @@ def _saved_nodes(spark: SparkSession, model, path: str) -> tuple[DataFrame, Data
     return nodes, weights
 
 
-def tree_nodes(spark: SparkSession, model, path: str, max_depth: int) -> DataFrame:
+def tree_nodes(spark: SparkSession, model, path: str) -> DataFrame:
     """All nodes of a tree or tree ensemble, one row per (tree_id, node_id).
 
     Columns: tree_id, node_id, parent_id (null at a root), depth (0 at a
@@ -63,11 +63,11 @@ def tree_nodes(spark: SparkSession, model, path: str, max_depth: int) -> DataFra
              .select("tree_id", F.col("node_id").alias("parent_id"),
                      F.explode(F.array("left_id", "right_id")).alias("node_id")))
     table = table.join(edges, ["tree_id", "node_id"], "left")
-    # Depth by walking down from the roots; a tree is at most ``max_depth`` deep.
+    # Depth by walking down from the roots; no tree is deeper than the model's limit.
     level = table.where(F.col("parent_id").isNull()).select("tree_id", "node_id",
                                                             F.lit(0).alias("depth"))
     depths = level
-    for d in range(1, max_depth + 1):
+    for d in range(1, model.getMaxDepth() + 1):
         level = (edges.join(level.select("tree_id", F.col("node_id").alias("parent_id")),
                             ["tree_id", "parent_id"])
                  .select("tree_id", "node_id", F.lit(d).alias("depth")))

@@ -326,8 +326,9 @@ current_bars AS (
 
 _CORR_SQL = """CASE WHEN regr_count(volume, high) >= 2 AND regr_sxx(volume, high) > 0
           AND regr_syy(volume, high) > 0
-     THEN greatest(-1.0, least(1.0, regr_sxy(volume, high)
-          / sqrt(regr_sxx(volume, high) * regr_syy(volume, high)))) END"""
+     THEN CASE WHEN isnan(regr_sxy(volume, high)) THEN 'NaN'::DOUBLE
+          ELSE greatest(-1.0, least(1.0, regr_sxy(volume, high)
+          / sqrt(regr_sxx(volume, high) * regr_syy(volume, high)))) END END"""
 
 QUOTE_MEAN_OPEN_CLOSE_SQL = f"""WITH {CURRENT_BARS_SQL}
 SELECT avg(open) AS mean_open, avg(close) AS mean_close FROM current_bars"""

@@ -91,15 +91,16 @@ class RandomSplit:
 
 def run_random_split(spark: SparkSession, specimens: DataFrame, out_dir: str,
                      weights=(0.7, 0.3), seed: int = 1234) -> RandomSplit:
-    """Seeded random split of all rows; both parts written as tables."""
-    train, test = random_split(specimens, weights, seed)
-    train.write.mode("errorifexists").parquet(f"{out_dir}/train")
-    test.write.mode("errorifexists").parquet(f"{out_dir}/test")
-    train, test = spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/test")
-    counts = (train.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("train").alias("part"), "n_rows")
-              .unionByName(test.agg(F.count(F.lit(1)).alias("n_rows"))
-                           .select(F.lit("test").alias("part"), "n_rows")))
-    return RandomSplit(counts=counts, train=train, test=test)
+    """Seeded random split of all rows, written in one pass with a folder for each part."""
+    path = f"{out_dir}/parts"
+    random_split(specimens, ("train", "test"), weights, seed).write.mode("errorifexists").partitionBy(
+        "part").parquet(path)
+    parts = spark.read.parquet(path)
+    names = spark.createDataFrame([("train",), ("test",)], "part string")
+    counts = names.join(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows")), "part", "left").select(
+        "part", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+    return RandomSplit(counts=counts, train=parts.where("part = 'train'").drop("part"),
+                       test=parts.where("part = 'test'").drop("part"))
 
 
 def random_split_of_specimens(spark: SparkSession, data_dir: str) -> DataFrame:

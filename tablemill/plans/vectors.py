@@ -51,7 +51,6 @@ from tablemill.sources.tables import read_table
 
 BINARY, MULTICLASS = "binary", "multiclass"
 KEY = ["file_name", "line_no"]
-TREE_DEPTH = 5
 
 
 # --- ingest ---------------------------------------------------------------------
@@ -163,7 +162,7 @@ def run_tree_holdout(spark: SparkSession, examples: DataFrame, out_dir: str) ->
     train, test = _parts(examples)
     model = decision_tree().fit(train)
     scored = model.transform(test)
-    nodes = tree_nodes(spark, model, f"{out_dir}/decision_tree", TREE_DEPTH)
+    nodes = tree_nodes(spark, model, f"{out_dir}/decision_tree")
     return TreeHoldout(
         summary=holdout_summary(scored, train.count()),
         nodes=nodes,
@@ -224,7 +223,7 @@ def run_indexed_chain(spark: SparkSession, examples: DataFrame, out_dir: str,
     decoded = scored.select(*KEY, "label", "indexed_label",
                             vector_to_array("probability").alias("probability"),
                             "prediction", "predicted_label")
-    nodes = tree_nodes(spark, chain.stages[2], f"{out_dir}/ensemble", TREE_DEPTH)
+    nodes = tree_nodes(spark, chain.stages[2], f"{out_dir}/ensemble")
     return ChainHoldout(
         summary=holdout_summary(scored, train.count(), label="indexed_label"),
         decoded=decoded, nodes=nodes, chain=chain, chain_path=chain_path)
@@ -302,7 +301,7 @@ def run_boosted_holdout(spark: SparkSession, examples: DataFrame, out_dir: str,
     scored = model.transform(test)
     return BoostedHoldout(
         summary=holdout_summary(scored, train.count()),
-        nodes=tree_nodes(spark, model, f"{out_dir}/boosted", TREE_DEPTH),
+        nodes=tree_nodes(spark, model, f"{out_dir}/boosted"),
         scored=scored)
 
 

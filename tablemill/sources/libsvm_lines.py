@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemill.functions.columns import NUMBER_PATTERN
-from tablemill.sources.tables import spread_small_input
 
 #: File-name prefix -> dataset name.
 DATASET_PREFIXES = {"binary-": "binary", "multiclass-": "multiclass"}
 
 _NUMBER_BODY = NUMBER_PATTERN.strip("^$")
-#: A whole line after trimming: a label token, then ``index:value`` entries.
-_LINE_PATTERN = f"^[^ \\t]+([ \\t]+[0-9]+:{_NUMBER_BODY})*$"
+#: One well-formed ``index:value`` entry.  Matching entries one at a time keeps the depth of
+#: the match constant, so a line may have any number of them.
+_ENTRY_PATTERN = f"[ \\t]+[0-9]+:{_NUMBER_BODY}(?=[ \\t]|$)"
 
 EXAMPLE_COLUMNS = ["dataset", "file_name", "line_no", "label", "indices", "values"]
 
@@ -65,12 +65,11 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
     """Row-local parse: adds ``kind`` (example / skipped / quarantined), ``reason``,
     ``dataset``, ``label``, 0-based ``indices``, ``values`` and ``max_index``.
 
-    The line's shape is checked by one regular expression over the whole
-    line; indices and values are pulled out with ``regexp_extract_all`` and
+    A line is well formed when nothing but its label is left after its
+    well-formed entries are removed; indices and values are pulled out with ``regexp_extract_all`` and
     typed with array casts.  Only dropping zero values needs a lambda, so
     almost all of the work is compiled by whole-stage code generation.
     """
-    lines = spread_small_input(lines)
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     df = lines.select(
         "file_name", "line_no", "line",
@@ -78,7 +77,7 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
         _dataset_of(F.col("file_name")).alias("dataset"),
     )
     label_text = F.regexp_extract("_text", r"^([^ \t]+)", 1)
-    shape_ok = F.col("_text").rlike(_LINE_PATTERN)
+    shape_ok = F.regexp_replace("_text", _ENTRY_PATTERN, "").rlike(r"^[^ \t]+$")
     idx = F.regexp_extract_all("_text", F.lit(r"[ \t]([0-9]+):"), 1).try_cast("array<int>")
     vals = F.regexp_extract_all("_text", F.lit(r":([^ \t]+)"), 1).try_cast("array<double>")
     df = df.select(

@@ -72,17 +72,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``data_dir`` as stored."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy, row-local parsing every core.
-
-    A small table stored as one file arrives as a single partition, so its
-    parse would run in one task.  When the input has fewer partitions than
-    the cluster's default parallelism it is spread round-robin; large inputs
-    already have enough partitions and pass through without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -33,13 +33,10 @@ def scoring_chain(chain_path: str) -> PipelineModel:
 def start_specimen_scoring(spark: SparkSession, landing_dir: str, chain_path: str,
                            out_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None,
-                           watermark: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Score arriving specimens once each.
+    """Score arriving specimens once each, however late they are.
 
-    ``watermark`` (for example ``"90 days"`` on ``recorded_at``) bounds the
-    deduplication state when repeated uploads are known to arrive within that
-    delay; without it every scored id is remembered.
+    The state remembers every scored id.
     """
     reader = spark.readStream.schema(SPECIMENS_SCHEMA)
     if max_files_per_trigger:
@@ -50,11 +47,7 @@ def start_specimen_scoring(spark: SparkSession, landing_dir: str, chain_path: st
         complete = complete & F.col(c).isNotNull()
     rows = uploads.where(complete).select("specimen_id", "site_code", "recorded_at",
                                           *MEASUREMENTS)
-    if watermark:
-        rows = rows.withWatermark("recorded_at", watermark) \
-            .dropDuplicatesWithinWatermark(["specimen_id"])
-    else:
-        rows = rows.dropDuplicates(["specimen_id"])
+    rows = rows.dropDuplicates(["specimen_id"])
     scored = scoring_chain(chain_path).transform(rows).select(*SCORED_COLUMNS)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir)

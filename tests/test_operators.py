@@ -97,3 +97,17 @@ def test_keyed_bucket_matches_md5(spark):
     for k in keys:
         digest = hashlib.md5(f"1234:{k}".encode()).hexdigest()
         assert got[k] == int(digest[:8], 16) % 100
+
+
+def test_correlation_with_a_nan_value_is_nan(spark):
+    from tablemill.functions.columns import pearson_corr
+    rows = spark.createDataFrame([(1.0, 2.0), (2.0, float("nan")), (3.0, 1.0)], "x double, y double")
+    assert math.isnan(rows.agg(pearson_corr("x", "y")).first()[0])
+
+
+def test_long_vector_lines_parse(spark):
+    from tablemill.sources.libsvm_lines import classify_vector_lines
+    line = "1 " + " ".join(f"{k}:2" for k in range(1, 50_001))
+    lines = spark.createDataFrame([("binary-000-0000.libsvm", 1, line), ("binary-000-0000.libsvm", 2, line + " 7")],
+                                  "file_name string, line_no long, line string")
+    assert [r.kind for r in classify_vector_lines(lines).orderBy("line_no").collect()] == ["example", "quarantined"]

@@ -35,8 +35,13 @@ def test_random_split_is_complete_and_near_weights(spark, scratch_dir):
     n = rows.count()
     assert counts["train"] + counts["test"] == n
     assert abs(counts["train"] - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1
-    again = specimens.run_random_split(spark, rows, scratch_dir + "/again")
-    assert dict(again.counts.collect()) == counts
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = specimens.run_random_split(spark, rows, scratch_dir + "/again")
+        assert again.train.exceptAll(split.train).isEmpty() and dict(again.counts.collect()) == counts
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
