@@ -2,32 +2,26 @@
 
 The table lives in one folder with two month-partitioned parts:
 
-* ``deliveries/`` - every distinct delivered row once (the merge history);
+* ``deliveries/`` - every delivered row, only ever appended to;
 * ``current/``    - one row per (symbol, trade_date): the newest delivery and
   ``versions``, the number of distinct rows delivered for that key.
 
-A merge touches only the months present in the incoming rows.  For those
-months it unions the stored history with the new rows, deduplicates, derives
-the current bars and replaces just those month partitions (dynamic partition
-overwrite).  The merge is therefore
+A merge appends the incoming rows, then derives the current bars of the months
+they touch from the stored deliveries and replaces just those partitions.
+The merge is therefore
 
-* idempotent - merging the same rows again changes nothing;
+* safe to interrupt - nothing delivered is ever rewritten, so merging the
+  same rows again after a stop at any point gives the same current bars;
+* idempotent - a row stored twice still counts as one version;
 * order-independent - an older delivery never replaces a newer one, whatever
   order the batches arrive in;
 * bounded - its cost follows the months it touches, not the whole table.
-
-The incoming rows are persisted (a lost executor recomputes them from their
-source).  When stored months are merged, the merged history is checkpointed
-before it is written, so the write does not read from the partitions it
-replaces and a lost executor recomputes from the checkpoint rather than from
-the previous table version.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +29,7 @@ from tablemill.operators.current import (
     QUOTE_COLUMNS,
     current_bars_with_versions,
     distinct_deliveries,
+    normalize_quotes,
 )
 from tablemill.sources.tables import DAILY_QUOTES_SCHEMA
 
@@ -52,17 +47,15 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc("trade_date", "month"))
 
 
-def _write_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df``.
+def _by_month(df: DataFrame) -> DataFrameWriter:
+    """A writer of month partitions.
 
     ``rebalance`` on the month lets adaptive execution size the files: small
     months are coalesced into few files and a month holding a large share of
     the rows is split across tasks, instead of every task writing a small
     file into every month it happens to hold.
     """
-    (df.hint("rebalance", PARTITION_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
+    return df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
 
 
 class CurrentBarsTable:
@@ -74,16 +67,13 @@ class CurrentBarsTable:
         self.deliveries_path = f"{self.path}/deliveries"
         self.current_path = f"{self.path}/current"
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
-
     @staticmethod
-    def _months_filter(stored: DataFrame, months: list) -> DataFrame:
+    def _of_months(stored: DataFrame, months: list) -> DataFrame:
         # A literal list of partition values prunes partitions at planning time.
-        return stored.where(F.col(PARTITION_COLUMN).isin(months))
+        wanted = F.col(PARTITION_COLUMN).isin([month for month in months if month is not None])
+        if None in months:
+            wanted = wanted | F.col(PARTITION_COLUMN).isNull()
+        return stored.where(wanted)
 
     def merge(self, quotes: DataFrame) -> list:
         """Merge delivered rows (raw ``daily_quotes`` columns) into the table.
@@ -92,29 +82,31 @@ class CurrentBarsTable:
         the driver to prune partitions: one value per calendar month present
         in the batch, so the list is bounded by the calendar, not by the rows.
         """
-        incoming = _with_month(distinct_deliveries(quotes)).persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = _with_month(normalize_quotes(quotes))
         months = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
-        stored = self._read(self.deliveries_path, DELIVERY_SCHEMA)
-        history = incoming
-        if stored is not None:
-            # The stored months are read and then replaced: checkpoint the merged
-            # history so the write does not depend on the files it overwrites.
-            history = (self._months_filter(stored, months).unionByName(incoming)
-                       .dropDuplicates().checkpoint())
-        _write_months(history, self.deliveries_path)
-        current = _with_month(current_bars_with_versions(history.drop(PARTITION_COLUMN)))
-        _write_months(current, self.current_path)
-        incoming.unpersist()
+        if months:
+            self._append_deliveries(incoming)
+            self._replace_current(months)
         return months
 
+    def _append_deliveries(self, incoming: DataFrame) -> None:
+        _by_month(incoming).mode("append").parquet(self.deliveries_path)
+
+    def _replace_current(self, months: list) -> None:
+        deliveries = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self.deliveries_path)
+        current = current_bars_with_versions(distinct_deliveries(self._of_months(deliveries, months)))
+        (_by_month(_with_month(current)).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.current_path))
+
     def current(self, months: list | None = None) -> DataFrame:
         """The current bars, optionally only those of the given months."""
-        stored = self._read(self.current_path, CURRENT_SCHEMA)
-        if stored is None:
+        try:
+            stored = self.spark.read.schema(CURRENT_SCHEMA).parquet(self.current_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             stored = self.spark.createDataFrame([], CURRENT_SCHEMA)
-        if months is not None:
-            stored = self._months_filter(stored, months)
-        return stored
+        return stored if months is None else self._of_months(stored, months)
 
 
 def merge_quotes(spark: SparkSession, quotes: DataFrame, path: str) -> DataFrame:

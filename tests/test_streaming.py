@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablemill.operators.merge import CURRENT_COLUMNS, merge_quotes
+from tablemill.operators.merge import CURRENT_COLUMNS, CurrentBarsTable, merge_quotes
 from tablemill.sources.tables import DAILY_QUOTES_SCHEMA, TEXT_LINES_SCHEMA
 from tablemill.streaming.quotes import read_monthly, start_monthly_mean_close, start_quote_upsert
 from tablemill.streaming.vectors import read_stream_examples, start_vector_ingest
@@ -50,7 +52,6 @@ def test_quote_upsert_stream_with_restart(spark, scratch_dir):
     _land(spark, BATCH_3, landing)
     start_quote_upsert(spark, landing, table, ck, max_files_per_trigger=1).awaitTermination()
     start_quote_upsert(spark, landing, table, ck).awaitTermination()
-    from tablemill.operators.merge import CurrentBarsTable
     got = {(r.symbol, r.trade_date): r for r in
            CurrentBarsTable(spark, table).current().select(*CURRENT_COLUMNS).collect()}
     assert set(got) == {("ABCDE", dt.date(2016, 1, 4)), ("ABCDE", dt.date(2016, 1, 5)),
@@ -63,6 +64,32 @@ def test_quote_upsert_stream_with_restart(spark, scratch_dir):
     assert sorted(map(tuple, batch)) == sorted(tuple(r) for r in got.values())
 
 
+@pytest.mark.parametrize("step", ["_append_deliveries", "_replace_current"])
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_merge_stopped_at_any_step_and_repeated(spark, scratch_dir, monkeypatch, step, when):
+    table = CurrentBarsTable(spark, os.path.join(scratch_dir, "table"))
+    table.merge(_quotes(spark, BATCH_1))
+    write = getattr(CurrentBarsTable, step)
+
+    def stopped(self, *args):
+        if when == "after":
+            write(self, *args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(CurrentBarsTable, step, stopped)
+        with pytest.raises(InterruptedError):
+            table.merge(_quotes(spark, BATCH_2 + BATCH_3))
+    if step == "_replace_current" and when == "before":
+        # The replaced month may be gone already when the job stops.
+        shutil.rmtree(os.path.join(table.current_path, "trade_month=2016-01-01"))
+    table.merge(_quotes(spark, BATCH_2 + BATCH_3))
+    whole = merge_quotes(spark, _quotes(spark, BATCH_1 + BATCH_2 + BATCH_3),
+                         os.path.join(scratch_dir, "whole"))
+    got = table.current().select(*CURRENT_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_monthly_stream_replaces_restated_values(spark, scratch_dir):
     landing, table, ck = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ck"))
     _land(spark, BATCH_1, landing)
