@@ -28,7 +28,7 @@ from tablemill.operators.learners import linear_svm
 from tablemill.operators.profile import describe_columns
 from tablemill.operators.relational import drop_columns
 from tablemill.session import run_dir
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import read_table, written
 
 LOG = logging.getLogger("tablemill.passengers")
 
@@ -119,19 +119,21 @@ def run_survival_svm(spark: SparkSession, passengers: DataFrame, out_dir: str,
     train, test = data.where("in_train"), data.where("not in_train")
     n_train = train.count()
     model = linear_svm(max_iter=max_iter, reg_param=reg_param).fit(train)
-    scored = model.transform(test).withColumn(
-        "raw_score", vector_to_array("rawPrediction")[1])
+    scored = written(model.transform(test).select(
+        "passenger_id", "survived", "label", vector_to_array("rawPrediction")[1].alias("raw_score"),
+        "prediction"), f"{out_dir}/predictions")
     coefficients = model.coefficients.toArray().tolist()
-    weights = spark.createDataFrame(
+    weights = written(spark.createDataFrame(
         [(t, float(w)) for t, w in zip(FEATURES, coefficients)]
-        + [("intercept", float(model.intercept))], "term string, weight double")
+        + [("intercept", float(model.intercept))], "term string, weight double"),
+        f"{out_dir}/weights")
     summary = holdout_summary(scored, n_train).select(
         F.lit(prepared.n_rows).cast("bigint").alias("n_rows"),
         F.lit(prepared.n_skipped).cast("bigint").alias("n_skipped"),
         "n_train", "n_test", "accuracy", "test_error", "majority_share")
     return SurvivalModel(
         summary=summary,
-        predictions=scored.select("passenger_id", "survived", "raw_score", "prediction"),
+        predictions=scored.drop("label"),
         weights=weights, features=prepared)
 
 

@@ -34,7 +34,7 @@ from tablemill.operators.features import (
 from tablemill.operators.learners import multilayer_perceptron
 from tablemill.operators.profile import describe_columns
 from tablemill.session import run_dir
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import read_table, written
 
 LOG = logging.getLogger("tablemill.specimens")
 
@@ -210,16 +210,16 @@ def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -
     chain = fit_species_chain(clean, train)
     chain_path = f"{out_dir}/chain"
     chain.write().save(chain_path)
-    scored = chain.transform(test)
-    summary = holdout_summary(scored, n_train).select(
+    predictions = written(chain.transform(test).select(
+        "specimen_id", "site_code", *MEASUREMENTS, "species", "label", "prediction",
+        "predicted_species"), f"{out_dir}/predictions")
+    summary = holdout_summary(predictions, n_train).select(
         F.lit(int(n["n_clean"])).cast("bigint").alias("n_clean"),
         F.lit(int(n["n_ids"]) - int(n["n_clean"])).cast("bigint").alias("n_skipped"),
         "n_train", "n_test",
         (F.col("accuracy") * 100).alias("accuracy_pct"),
         (F.col("majority_share") * 100).alias("majority_pct"))
-    predictions = scored.select("specimen_id", "site_code", *MEASUREMENTS, "species",
-                                "prediction", "predicted_species")
-    return SpeciesModel(summary=summary, predictions=predictions,
+    return SpeciesModel(summary=summary, predictions=predictions.drop("label"),
                         dictionary=list(chain.stages[0].labels), chain=chain,
                         chain_path=chain_path)
 

@@ -45,9 +45,11 @@ from tablemill.session import run_dir
 from tablemill.sources.libsvm_lines import (
     EXAMPLE_COLUMNS,
     classify_vector_lines,
+    dataset_of,
     materialize_ml_examples,
+    parse_vector_lines,
 )
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import read_table, written
 
 BINARY, MULTICLASS = "binary", "multiclass"
 KEY = ["file_name", "line_no"]
@@ -64,17 +66,20 @@ class VectorIngest:
     widths: DataFrame      # dataset, width
 
 
-def run_vector_line_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> VectorIngest:
-    """Parse LIBSVM lines once, write the labelled vectors partitioned by
-    dataset and the quarantined lines with their reason.
+def _parsed_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Lines parsed once and written partitioned by kind; only quarantined ones keep their text.
 
-    The tagged lines are written partitioned by kind first: later filters on
-    the kind are then partition filters, instead of predicates that Catalyst
-    would push into the scan as copies of the whole parse.
+    Later filters on the kind are then partition filters, instead of predicates that
+    Catalyst would push into the scan as copies of the whole parse.
     """
-    tagged_path = f"{out_dir}/parsed_lines"
-    classify_vector_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
+    text = F.when(F.col("kind") == "quarantined", F.col("line"))
+    return written(classify_vector_lines(lines).withColumn("line", text), path, "kind")
+
+
+def run_vector_line_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> VectorIngest:
+    """Parse LIBSVM lines once, write the labelled vectors partitioned by
+    dataset and the quarantined lines with their reason."""
+    tagged = _parsed_lines(lines, f"{out_dir}/parsed_lines")
     good = tagged.where(F.col("kind") == "example")
     widths_path = f"{out_dir}/widths"
     good.groupBy("dataset").agg(F.max("max_index").cast("int").alias("width")) \
@@ -98,8 +103,7 @@ def vector_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid LIBSVM lines with the reason each was rejected."""
-    lines = read_table(spark, data_dir, "vector_lines")
-    return run_vector_line_ingest(spark, lines, run_dir(spark, "vector_line_quarantine")).quarantine
+    return parse_vector_lines(read_table(spark, data_dir, "vector_lines")).quarantine
 
 
 def vector_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +134,13 @@ def prepare_examples(spark: SparkSession, data_dir: str, dataset: str, out_dir:
     """Examples of one dataset with ``features`` (ML sparse vector), ``bucket``
     and ``in_train``, written under ``out_dir`` and read back.
 
-    The lines are parsed once by :func:`run_vector_line_ingest`, whose written
-    tables the learners' table is derived from; that table is also the
+    Only the lines of that dataset are parsed.  The written table is also the
     lineage cut training restarts from.
     """
-    ingest = run_vector_line_ingest(spark, read_table(spark, data_dir, "vector_lines"),
-                                    f"{out_dir}/ingest")
-    examples = ingest.examples.where(F.col("dataset") == dataset)
+    lines = read_table(spark, data_dir, "vector_lines").where(dataset_of(F.col("file_name")) == dataset)
+    examples = _parsed_lines(lines, f"{out_dir}/parsed_lines").where("kind = 'example'")
+    width = examples.agg(F.max("max_index")).first()[0] or 0
+    examples = examples.withColumn("width", F.lit(width))
     split = keyed_split(examples, F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
                         train_pct, seed)
     return materialize_ml_examples(spark, split, f"{out_dir}/ml_examples",
@@ -162,11 +166,11 @@ def run_tree_holdout(spark: SparkSession, examples: DataFrame, out_dir: str) ->
     train, test = _parts(examples)
     model = decision_tree().fit(train)
     scored = model.transform(test)
-    nodes = tree_nodes(spark, model, f"{out_dir}/decision_tree")
+    predictions = written(scored.select(*KEY, "label", "prediction"), f"{out_dir}/predictions")
     return TreeHoldout(
-        summary=holdout_summary(scored, train.count()),
-        nodes=nodes,
-        misclassified=misclassified_rows(scored).select(*KEY, "label", "prediction"),
+        summary=holdout_summary(predictions, train.count()),
+        nodes=written(tree_nodes(spark, model, f"{out_dir}/decision_tree"), f"{out_dir}/nodes"),
+        misclassified=written(misclassified_rows(predictions), f"{out_dir}/misclassified"),
         scored=scored,
         model=model,
     )
@@ -219,13 +223,12 @@ def run_indexed_chain(spark: SparkSession, examples: DataFrame, out_dir: str,
     chain = Pipeline(stages=[labels, slots, learner, decoder]).fit(train)
     chain_path = f"{out_dir}/chain"
     chain.write().save(chain_path)
-    scored = chain.transform(test)
-    decoded = scored.select(*KEY, "label", "indexed_label",
-                            vector_to_array("probability").alias("probability"),
-                            "prediction", "predicted_label")
-    nodes = tree_nodes(spark, chain.stages[2], f"{out_dir}/ensemble")
+    decoded = written(chain.transform(test).select(
+        *KEY, "label", "indexed_label", vector_to_array("probability").alias("probability"),
+        "prediction", "predicted_label"), f"{out_dir}/predictions")
+    nodes = written(tree_nodes(spark, chain.stages[2], f"{out_dir}/ensemble"), f"{out_dir}/nodes")
     return ChainHoldout(
-        summary=holdout_summary(scored, train.count(), label="indexed_label"),
+        summary=holdout_summary(decoded, train.count(), label="indexed_label"),
         decoded=decoded, nodes=nodes, chain=chain, chain_path=chain_path)
 
 
@@ -301,7 +304,7 @@ def run_boosted_holdout(spark: SparkSession, examples: DataFrame, out_dir: str,
     scored = model.transform(test)
     return BoostedHoldout(
         summary=holdout_summary(scored, train.count()),
-        nodes=tree_nodes(spark, model, f"{out_dir}/boosted"),
+        nodes=written(tree_nodes(spark, model, f"{out_dir}/boosted"), f"{out_dir}/nodes"),
         scored=scored)
 
 
@@ -361,7 +364,7 @@ class NaiveBayesHoldout:
     scores: DataFrame    # key, label, raw_prediction, probability, prediction
 
 
-def run_naive_bayes_holdout(spark: SparkSession, examples: DataFrame) -> NaiveBayesHoldout:
+def run_naive_bayes_holdout(spark: SparkSession, examples: DataFrame, out_dir: str) -> NaiveBayesHoldout:
     train, test = _parts(examples)
     model = naive_bayes().fit(train)
     # The fitted parameters are the model itself (classes x width), already on
@@ -374,19 +377,21 @@ def run_naive_bayes_holdout(spark: SparkSession, examples: DataFrame) -> NaiveBa
                       T.StructField("log_prior", T.DoubleType()),
                       T.StructField("log_likelihood", T.ArrayType(T.DoubleType()))]))
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    model_table = params.join(counts, "label").select("label", "n", "log_prior", "log_likelihood")
-    scored = model.transform(test)
-    scores = scored.select(*KEY, "label",
-                           vector_to_array("rawPrediction").alias("raw_prediction"),
-                           vector_to_array("probability").alias("probability"),
-                           "prediction")
-    return NaiveBayesHoldout(summary=holdout_summary(scored, train.count()),
+    unknown = counts.join(params, "label", "left_anti").first()
+    if unknown:
+        raise ValueError(f"labels must be 0 to {len(pi) - 1} without gaps, found {unknown.label}: index them first")
+    model_table = written(params.join(counts, "label").select(
+        "label", "n", "log_prior", "log_likelihood"), f"{out_dir}/model")
+    scores = written(model.transform(test).select(
+        *KEY, "label", vector_to_array("rawPrediction").alias("raw_prediction"),
+        vector_to_array("probability").alias("probability"), "prediction"), f"{out_dir}/scores")
+    return NaiveBayesHoldout(summary=holdout_summary(scores, train.count()),
                              model_table=model_table, scores=scores)
 
 
 def _naive_bayes_job(spark: SparkSession, data_dir: str) -> NaiveBayesHoldout:
     out = run_dir(spark, "binary_naive_bayes")
-    return run_naive_bayes_holdout(spark, prepare_examples(spark, data_dir, BINARY, out))
+    return run_naive_bayes_holdout(spark, prepare_examples(spark, data_dir, BINARY, out), out)
 
 
 def binary_naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +450,7 @@ def learner_comparison(spark: SparkSession, data_dir: str, parallelism: int = 3)
                                                 boosted_trees(max_iter=10)).summary,
         "linear_svm": lambda: holdout_summary(
             linear_svm(max_iter=10, reg_param=0.1).fit(train).transform(test), 0),
-        "naive_bayes": lambda: run_naive_bayes_holdout(spark, examples).summary,
+        "naive_bayes": lambda: run_naive_bayes_holdout(spark, examples, f"{out}/naive_bayes").summary,
     }
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(run) for name, run in runs.items()}

@@ -52,7 +52,8 @@ class ParsedVectorLines:
     widths: DataFrame      # dataset, width
 
 
-def _dataset_of(file_name):
+def dataset_of(file_name):
+    """Dataset that a file name's prefix stands for; null for other names."""
     base = F.regexp_extract(file_name, r"([^/]*)$", 1)
     expr = None
     for prefix, name in DATASET_PREFIXES.items():
@@ -74,7 +75,7 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
     df = lines.select(
         "file_name", "line_no", "line",
         text.alias("_text"),
-        _dataset_of(F.col("file_name")).alias("dataset"),
+        dataset_of(F.col("file_name")).alias("dataset"),
     )
     label_text = F.regexp_extract("_text", r"^([^ \t]+)", 1)
     shape_ok = F.regexp_replace("_text", _ENTRY_PATTERN, "").rlike(r"^[^ \t]+$")

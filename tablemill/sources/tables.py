@@ -72,3 +72,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``data_dir`` as stored."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` and read it back.
+
+    Later steps then read the stored result instead of computing it again.
+    """
+    writer = frame.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

@@ -123,7 +123,8 @@ def test_tree_node_table_reproduces_predictions(spark, binary_examples, scratch_
     assert check.where(F.col("leaf") != F.col("prediction")).count() == 0
     assert check.count() == job.scored.count()
     summary = job.summary.first()
-    assert summary.n_wrong == job.misclassified.count()
+    assert summary.n_wrong == spark.read.parquet(f"{scratch_dir}/misclassified").count()
+    assert len(nodes) == spark.read.parquet(f"{scratch_dir}/nodes").count()
     assert summary.test_error < 1 - summary.majority_share
 
 
@@ -174,8 +175,31 @@ def test_boosted_margin_law(spark, binary_examples, scratch_dir):
     assert s.test_error < 1 - s.majority_share
 
 
-def test_naive_bayes_matches_formula(spark, binary_examples):
-    job = vectors.run_naive_bayes_holdout(spark, binary_examples)
+def test_boosted_chain_follows_its_node_table(spark, binary_examples, scratch_dir):
+    from tablemill.operators.learners import boosted_trees
+    job = vectors.run_indexed_chain(spark, binary_examples, scratch_dir, boosted_trees(max_iter=10))
+    scored = job.chain.transform(binary_examples.where("not in_train"))
+    leaves = route_to_leaves(scored, job.nodes, "indexed_features", 5, ["file_name", "line_no"], n_trees=10)
+    margins = leaves.join(job.nodes.select("tree_id", "node_id", "tree_weight", "prediction"),
+                          ["tree_id", "node_id"]).groupBy("file_name", "line_no").agg(
+        F.sum(F.col("tree_weight") * F.col("prediction")).alias("margin"))
+    rows = margins.join(job.decoded, ["file_name", "line_no"]).collect()
+    labels = job.chain.stages[0].labels
+    assert len(rows) == job.summary.first().n_test > 0
+    for r in rows:
+        assert r.prediction == float(r.margin > 0)
+        assert r.predicted_label == labels[int(r.prediction)]
+
+
+def test_naive_bayes_rejects_labels_with_gaps(spark, scratch_dir):
+    rows = [("f", k, float(1 + k % 2), Vectors.dense([k % 2, 1.0]), k < 8) for k in range(10)]
+    examples = spark.createDataFrame(rows, ["file_name", "line_no", "label", "features", "in_train"])
+    with pytest.raises(ValueError, match="index them first"):
+        vectors.run_naive_bayes_holdout(spark, examples, scratch_dir)
+
+
+def test_naive_bayes_matches_formula(spark, binary_examples, scratch_dir):
+    job = vectors.run_naive_bayes_holdout(spark, binary_examples, scratch_dir)
     train = binary_examples.where("in_train").select(
         "label", vector_to_array("features").alias("x")).collect()
     width = len(train[0].x)
@@ -237,7 +261,7 @@ def test_perceptron_predictions(spark):
         assert float(best) == r.prediction
 
 
-def test_learner_comparison(spark):
+def test_learner_comparison(spark, binary_examples):
     rows = vectors.learner_comparison(spark, SF).collect()
     assert sorted(r.learner for r in rows) == sorted(
         ["decision_tree", "random_forest", "boosted_3", "boosted_10", "linear_svm", "naive_bayes"])
@@ -245,8 +269,10 @@ def test_learner_comparison(spark):
     nb = vectors.binary_naive_bayes_holdout(spark, SF).first()
     by_name = {r.learner: r for r in rows}
     assert math.isclose(by_name["naive_bayes"].accuracy, nb.accuracy, rel_tol=1e-12)
+    counts = [r["count"] for r in binary_examples.where("not in_train").groupBy("label").count().collect()]
     for r in rows:
         assert math.isclose(r.accuracy + r.test_error, 1.0, abs_tol=1e-12)
+        assert r.accuracy > max(counts) / sum(counts)
 
 
 def test_dense_and_sparse_vectors_agree(spark, scratch_dir):
