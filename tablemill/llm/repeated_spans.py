@@ -1,13 +1,17 @@
 """Removal of long byte strings that occurred before, within and across documents.
 
+Repeated strings are the shared intervals of merged Burrows-Wheeler transforms (``interleave``).  A merge
+of all documents would pass every byte between executors once for each step, so the texts are first
+parted such that equal strings meet in one part, and each part is merged by itself.
+
 Every window of ``LENGTH`` bytes has an anchor: the part of it with the smallest hash.  Equal windows
-have equal anchors, so it is enough to compare windows with the same anchor.  Neighbouring windows
+have equal anchors, so a part holds all windows of some anchors.  Neighbouring windows
 share their anchor and travel together as one fragment of text.
 
 1. Count anchors.  Those of a single place lead to no repetition; a fixed-size bit table of
    the others keeps their fragments out of the shuffle.
-2. Group the remaining fragments by anchor and find the first place of each window.  Equal
-   fragments of one task are settled there, so a passage found in a third of all
+2. Part the remaining fragments by anchor, merge the transforms of each part's shards and keep the
+   first place of each repeated window.  Equal fragments of one task are settled there, so a passage found in a third of all
    documents sends one fragment per task.
 3. Cut the covered bytes from each document.
 """
@@ -22,15 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.llm.interleave import repeated_strings
 from tablemill.llm.storage import read_table, stored
 from tablemill.llm.wordhash import ORDER_VALUES, _random_odd, mix, text_blocks
 
 LENGTH, ANCHOR = 100, 32
 TABLE_BITS = 26
-BUCKETS = 2048
+PART_BYTES = 1 << 21
 PLACE_BITS = np.uint64(24)
 
-FRAGMENT_SCHEMA = "bucket int, doc_id long, start long, text binary, windows int"
+FRAGMENT_SCHEMA = "anchor long, doc_id long, start long, text binary, windows int, size int"
 RANGE_SCHEMA = "doc_id long, start long, end long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 BYTE_HASHES = _random_odd(256, 51)
@@ -94,42 +99,37 @@ def _repeated_fragments(packed: np.ndarray):
             kept = np.flatnonzero(packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
             raw = data.tobytes()
             for d, at, count, anchor in zip(doc[kept].tolist(), first[kept].tolist(), windows[kept].tolist(),
-                                            (anchors[kept] % np.uint64(BUCKETS)).tolist()):
+                                            anchors[kept].view(np.int64).tolist()):
                 text, place = raw[at:at + count + LENGTH - 1], (ids[d], at - int(offsets[d]))
                 key = hashlib.blake2b(text, digest_size=16).digest()
                 if key in seen and seen[key] < place:
-                    rows.append((anchor, *place, None, count))
+                    rows.append((anchor, *place, None, count, 0))
                 else:
                     seen[key] = place
-                    rows.append((anchor, *place, text, count))
+                    rows.append((anchor, *place, text, count, len(text)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
+                    pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32()))],
                     names=[field.split()[0] for field in FRAGMENT_SCHEMA.split(", ")])
     return run
 
 
 def _later_windows(table: pa.Table) -> pa.Table:
     """Byte ranges covered by windows that also start earlier."""
+    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     texts = table.column("text").to_pylist()
-    sizes = np.array([len(text) for text in texts])
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    hashes = _spans_hash(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
-    counts = sizes - LENGTH + 1
-    row = np.repeat(np.arange(len(texts)), counts)
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids, start = table.column("doc_id").to_numpy()[row], table.column("start").to_numpy()[row] + within
-    hashes = hashes[offsets[row] + within]
-    order = np.lexsort((start, ids, hashes))
-    later = np.zeros(len(order), bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    found = np.flatnonzero(later)
-    new = np.ones(len(found), bool)
-    new[1:] = (np.diff(found) > 1) | (row[found[1:]] != row[found[:-1]])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(found)) - 1
-    return pa.table({"doc_id": ids[found[first]], "start": start[found[first]],
-                     "end": start[found[last]] + LENGTH if len(found) else start[:0]})
+    places, classes = repeated_strings(texts, LENGTH)
+    # Rows are in the order of their places, so the least place of a class is its first occurrence.
+    opens = np.flatnonzero(np.diff(classes, prepend=-1))
+    earliest = np.minimum.reduceat(places, opens) if len(opens) else places
+    found = np.sort(places[places != np.repeat(earliest, np.diff(np.append(opens, len(places))))])
+    new = np.diff(found, prepend=-2) > 1
+    first, last = found[new], found[np.append(new[1:], True)] if len(found) else found
+    bounds = np.cumsum([0] + [len(text) + 1 for text in texts])
+    row = np.searchsorted(bounds, first, "right") - 1
+    start = table.column("start").to_numpy()[row] + first - bounds[row]
+    return pa.table({"doc_id": table.column("doc_id").to_numpy()[row], "start": start,
+                     "end": start + last - first + LENGTH})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +165,10 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     for row in repeated.coalesce(4).mapInArrow(_bit_table, "bits binary").toLocalIterator():
         bits |= np.frombuffer(row.bits, np.uint8)
     fragments = stored(texts.mapInArrow(_repeated_fragments(bits), FRAGMENT_SCHEMA), "repeated_spans")
-    compared = fragments.where("text is not null").groupBy("bucket").applyInArrow(_later_windows, RANGE_SCHEMA)
-    settled = fragments.where("text is null").select(
+    parts = (fragments.agg(F.sum("size")).first()[0] or 0) // PART_BYTES + 1
+    compared = fragments.where("size > 0").groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(
+        _later_windows, RANGE_SCHEMA)
+    settled = fragments.where("size = 0").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     ranges = compared.union(settled).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, RESULT_SCHEMA)
