@@ -1,6 +1,7 @@
 """Strings of a fixed length that occur more than once, by merging Burrows-Wheeler transforms.
 
-The texts are cut into shards, and the suffixes of each shard are sorted once.  The merge never sorts
+The texts are cut into shards, and the suffixes of each shard are sorted once, by their first ``CONTEXT`` bytes:
+longer equal ones are rare within a shard, and the merge tells them apart anyway.  It never sorts
 suffixes again.  It starts from any interleaving of the shards and refines it: one pass reads the
 two bytes before every suffix from its shard's transform and deals the suffixes out by them, which puts
 strings two bytes longer in order.  Suffixes that still share an interval after ``length`` bytes
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 15
+CONTEXT = 16
 STEP = 2
 
 
@@ -35,13 +37,13 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         width *= 2
 
 
-def _transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffixes in order, the two bytes before each, and the rank of the suffix that starts with these."""
-    suffixes = sort_suffixes(text, depth)
+    suffixes = sort_suffixes(text, CONTEXT)
     ranks = np.empty(len(text), np.int64)
     ranks[suffixes] = np.arange(len(text))
     pairs = np.roll(text, 2).astype(np.uint16) << 8 | np.roll(text, 1)
-    return suffixes, pairs[suffixes], ranks[suffixes - STEP]
+    return suffixes, pairs[suffixes], ranks[(suffixes - STEP) % len(text)]
 
 
 def repeated_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,21 +59,21 @@ def repeated_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         base = bounds[first]
         text = np.frombuffer(b"\xff".join(texts[first:last]) + b"\xff", np.uint8)
-        suffixes, pairs, before = _transform(text, length)
+        suffixes, pairs, before = _transform(text)
         left = np.arange(len(text)) - np.repeat(bounds[first:last] - base, sizes[first:last])
-        columns[0].append(suffixes + base)
-        columns[1].append(pairs)
-        columns[2].append(before + base)
-        columns[3].append(np.flatnonzero(left[suffixes] >= length) + base)
-    suffixes, pairs, before, at = map(np.concatenate, columns)
+        ends = np.flatnonzero(left[suffixes] >= length)
+        for column, values in zip(columns, (suffixes + base, before + base, ends + base)):
+            column.append(values)
+        columns[3].append(pairs)
+    suffixes, before, at, pairs = map(np.concatenate, columns)
     interval = np.zeros(len(at), np.int64)
     for _ in range(length // STEP):
-        symbols = pairs[at]
+        symbols = pairs.take(at)
         order = np.argsort(symbols, kind="stable")
-        symbols, interval = symbols[order], interval[order]
+        symbols, interval = symbols.take(order), interval.take(order)
         opens = np.ones(len(at) + 1, bool)
         opens[1:-1] = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
         shared = ~(opens[:-1] & opens[1:])
         interval = np.cumsum(opens[:-1])[shared]
-        at = before[at[order[shared]]]
+        at = before.take(at.take(order[shared]))
     return suffixes[at], interval

@@ -103,7 +103,9 @@ def _repeated_fragments(packed: np.ndarray):
                 text, place = raw[at:at + count + LENGTH - 1], (ids[d], at - int(offsets[d]))
                 key = hashlib.blake2b(text, digest_size=16).digest()
                 if key in seen and seen[key] < place:
-                    rows.append((anchor, *place, None, count, 0))
+                    if rows and rows[-1][1:4] == (place[0], place[1] - rows[-1][4], None):
+                        place, count = rows[-1][1:3], count + rows.pop()[4]
+                    rows.append((0, *place, None, count, 0))
                 else:
                     seen[key] = place
                     rows.append((anchor, *place, text, count, len(text)))
