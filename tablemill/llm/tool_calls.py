@@ -8,9 +8,9 @@ written as canonical JSON: keys in alphabetical order, no white space, no null f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, VariantType
 
 from tablemill.llm.storage import stored
 
@@ -41,6 +41,12 @@ def call_steps(calls: DataFrame) -> DataFrame:
         settled = settled.union(new)
 
 
+def _member(value: Column, name: str) -> Column:
+    """``"name":value`` as canonical JSON; null for a null value."""
+    text = F.to_json(F.struct(value.alias(name)))
+    return F.when(text != "{}", text.substr(F.lit(2), F.length(text) - 2))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, StructType]) -> DataFrame:
     """One row per call and per result without a call.
 
@@ -66,21 +72,26 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, Struc
             # A reference stands in for a value of any type.
             loose.add(field.name, StringType())
         parsed = F.from_json("arguments", loose, {"columnNameOfCorruptRecord": "_bad"})
+        # Unlike text, a variant tells a reference from a string that reads like one.
+        given = F.from_json("arguments", StructType([type(field)(field.name, VariantType()) for field in fields]))
+        typed = F.from_json("arguments", StructType([type(field)(field.name, field.dataType) for field in fields]))
+        members = []
         checks = [parsed.isNotNull(), parsed["_bad"].isNull(), F.size(F.array_except(
             F.json_object_keys("arguments"), F.array(*[F.lit(field.name) for field in fields]))) == 0]
         for field in fields:
             value = parsed[field.name]
-            fits = value.try_cast(field.dataType).isNotNull() | value.rlike(REFERENCE)
+            member = _member(given[field.name], field.name)
+            refers = F.coalesce(member.rlike(REFERENCE), F.lit(False))
+            members.append(F.when(refers, member).otherwise(_member(typed[field.name], field.name)))
+            fits = value.try_cast(field.dataType).isNotNull() | refers
             checks.append(fits if not field.nullable else value.isNull() | fits)
         fine = F.lit(True)
         for check in checks:
             fine = fine & F.coalesce(check, F.lit(False))
         valid = F.when(F.col("name") == name, fine).otherwise(valid)
-        typed = F.to_json(F.from_json("arguments", StructType([
-            type(field)(field.name, field.dataType) for field in fields])))
-        plain = F.to_json(F.struct(*[parsed[field.name].alias(field.name) for field in fields]))
+        linking = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
         canonical = F.when(F.col("name") == name, F.when(
-            F.col("arguments").rlike(REFERENCE), plain).otherwise(typed)).otherwise(canonical)
+            F.col("arguments").rlike(REFERENCE), linking).otherwise(F.to_json(typed))).otherwise(canonical)
 
     linked = calls.join(call_steps(calls), KEY, "left").join(results, KEY, "full_outer")
     status = (F.when(F.col("turn").isNull() & F.col("name").isNull() & F.col("arguments").isNull(), "no call")

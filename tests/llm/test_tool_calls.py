@@ -33,6 +33,22 @@ def test_statuses_steps_and_canonical_json(spark):
     assert message == {"arguments": '{"a":1,"b":2}', "id": "x", "name": "add", "result": "3"}
 
 
+def test_arguments_with_references_keep_their_types(spark):
+    tools = {"search": StructType().add("query", StringType(), False).add("limit", IntegerType())}
+    # Made up for the test; the last query is a string that only reads like a reference.
+    given = ['{"query": "a"}', '{"query": {"$result": "0"}, "limit": 5}',
+             '{"query": "say \\"x\\"", "limit": {"$result": "0"}}',
+             '{"limit": {"$result": "0"}, "query": "{\\"$result\\": \\"9\\"}"}']
+    calls = [(1, str(i), i, "search", arguments, "") for i, arguments in enumerate(given)]
+    results = spark.createDataFrame([(1, str(i), "r") for i in range(4)], "conv_id long, call_id string, content string")
+    rows = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(calls, CALLS), results, tools).collect()}
+    assert [rows[str(i)].status for i in range(4)] == ["ok"] * 4
+    assert [json.loads(rows[str(i)].message)["arguments"] for i in range(4)] == [
+        '{"query":"a"}', '{"limit":5,"query":{"$result":"0"}}',
+        '{"limit":{"$result":"0"},"query":"say \\"x\\""}',
+        '{"limit":{"$result":"0"},"query":"{\\"$result\\": \\"9\\"}"}']
+
+
 def test_empty_tables(spark):
     calls = spark.createDataFrame([], CALLS)
     results = spark.createDataFrame([], "conv_id long, call_id string, content string")
