@@ -3,7 +3,9 @@
 Two word models, one of toxic and one of ordinary texts, give each word of a text two likelihoods.
 A word rarely seen in a class backs off to its stem, weighted by how many different words with
 that stem the class has, and the shortest stems back off to their share of the whole corpus,
-which both classes have in common.  A text's score compares the two log-likelihoods per word, over
+which both classes have in common.  Words, stems and roots are counted in tables keyed by their full hashes, which
+grow with the labelled texts; only those whose classes differ otherwise than their shorter form are
+brought together as the model.  A text's score compares the two log-likelihoods per word, over
 the whole text and over its most toxic passage.
 """
 
@@ -19,16 +21,12 @@ from pyspark.sql import functions as F
 from tablemill.llm.storage import read_table, stored
 from tablemill.llm.wordhash import Words, text_blocks
 
-#: At most this many labelled rows are learnt from, chosen by a hash of their ``doc_id``.
-MOST_LABELLED = 200_000
-#: Slots of words, five-byte stems and four-byte stems.  They bound the model at any corpus size.
-WORD_BITS, STEM_BITS, ROOT_BITS = 21, 18, 16
 STEM_BYTES, ROOT_BYTES = 5, 4
 DISCOUNT = 0.75
 PASSAGE_WORDS = 32
 TOXIC_FROM = 0.3
 
-COUNT_SCHEMA = "word int, stem int, root int, toxic long, ordinary long, tokens long"
+COUNT_SCHEMA = "word long, stem long, root long, toxic long, ordinary long, tokens long"
 FEATURE_SCHEMA = "doc_id long, toxic int, part int, whole double, passage double"
 
 
@@ -37,90 +35,125 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple((values >> np.uint64(64 - bits)).astype(np.int32) for values, bits in (
-        (words.hashes, WORD_BITS), (words.prefixes(STEM_BYTES), STEM_BITS), (words.prefixes(ROOT_BYTES), ROOT_BITS)))
+def _forms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tuple(hashes.view(np.int64) for hashes in (
+        words.hashes, words.prefixes(STEM_BYTES), words.prefixes(ROOT_BYTES)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each class that hold a word, and how often each root occurs in all texts."""
-    roots, held = np.zeros(1 << ROOT_BITS, np.int64), []
+    names = [field.split()[0] for field in COUNT_SCHEMA.split(", ")]
 
-    def counted() -> pa.RecordBatch:
-        keys, toxic = (np.concatenate(x) for x in zip(*held))
-        keys, place, total = np.unique(keys, return_inverse=True, return_counts=True)
-        toxic = np.bincount(place, toxic, len(keys)).astype(np.int64)
+    def counted(held: list) -> pa.RecordBatch:
+        word, stem, root, toxic = (np.concatenate(x) for x in zip(*held))
+        word, first, place, total = np.unique(word, return_index=True, return_inverse=True, return_counts=True)
+        toxic = np.bincount(place, toxic, len(word)).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            (keys >> (STEM_BITS + ROOT_BITS)).astype(np.int32),
-            (keys >> ROOT_BITS & ((1 << STEM_BITS) - 1)).astype(np.int32),
-            (keys & ((1 << ROOT_BITS) - 1)).astype(np.int32), toxic, total - toxic, np.zeros(len(keys), np.int64))],
-            names=names)
+            word, stem[first], root[first], toxic, total - toxic, np.zeros(len(word), np.int64))], names=names)
 
-    names = [field.split()[0] for field in COUNT_SCHEMA.split(", ")]
+    def merged(shared: list) -> tuple[np.ndarray, np.ndarray]:
+        roots, tokens = (np.concatenate(x) for x in zip(*shared))
+        roots, place = np.unique(roots, return_inverse=True)
+        return roots, np.bincount(place, tokens, len(roots)).astype(np.int64)
+
+    def common(shared: list) -> pa.RecordBatch:
+        roots, tokens = merged(shared)
+        none, zero = pa.nulls(len(roots), pa.int64()), pa.array(np.zeros(len(roots), np.int64))
+        return pa.RecordBatch.from_arrays([none, none, pa.array(roots), zero, zero, pa.array(tokens)], names=names)
+
+    held, shared = [], []
     for block, data, offsets in text_blocks(batches):
         words = Words(data, offsets)
-        word, stem, root = _slots(words)
-        roots += np.bincount(root, minlength=len(roots))
+        word, stem, root = _forms(words)
+        shared.append(np.unique(root, return_counts=True))
+        if len(shared) == 32:
+            shared = [merged(shared)]
+            if len(shared[0][0]) > 2_000_000:
+                yield common(shared)
+                shared = []
         for k, toxic in enumerate(block.column("toxic").to_pylist()):
             if toxic is not None:
                 low, high = words.bounds[k], words.bounds[k + 1]
-                keys = np.unique((word[low:high].astype(np.int64) << (STEM_BITS + ROOT_BITS)) | (
-                    stem[low:high].astype(np.int64) << ROOT_BITS) | root[low:high])
-                held.append((keys, np.full(len(keys), toxic)))
-        if sum(len(keys) for keys, _ in held) > 2_000_000:
-            yield counted()
+                found, first = np.unique(word[low:high], return_index=True)
+                held.append((found, stem[low:high][first], root[low:high][first], np.full(len(found), toxic)))
+        if sum(len(found) for found, *_ in held) > 2_000_000:
+            yield counted(held)
             held = []
     if held:
-        yield counted()
-    seen = np.flatnonzero(roots)
-    none = pa.nulls(len(seen), pa.int32())
-    zero = pa.array(np.zeros(len(seen), np.int64))
-    yield pa.RecordBatch.from_arrays([none, none, pa.array(seen.astype(np.int32)), zero, zero, pa.array(roots[seen])],
-                                     names=names)
+        yield counted(held)
+    if shared:
+        yield common(shared)
+
+
+def _smooth(count: str, total: str, kinds: str, backoff: str) -> str:
+    """Discounted share of a class, with the mass taken off given to ``backoff``."""
+    return (f"greatest({count} - {DISCOUNT}, 0) / greatest({total}, 1)"
+            f" + greatest({DISCOUNT} * {kinds} / greatest({total}, 1), 1e-6) * ({backoff})")
+
+
+def _certain(likelihood: str, count: str) -> Column:
+    """The log ratio less two standard errors, so that chance differences count nothing."""
+    ratio = f"(ln({likelihood}_t + 1e-12) - ln({likelihood}_o + 1e-12))"
+    return F.expr(f"signum({ratio}) * greatest(abs({ratio}) - 2 * sqrt(1 / ({count}_t + 0.5) + 1 / ({count}_o + 0.5)), 0)")
+
+
+def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``key`` and ``ratio`` of words, stems and roots: log of the toxic over the ordinary likelihood.
+
+    ``counts`` has the columns of ``COUNT_SCHEMA``.  A word or stem with the ratio of its shorter form,
+    and a root with the ratio 0, is left out, since a lookup ends at the same value without it.
+    """
+    words = counts.where("word is not null").selectExpr("word", "stem", "root", "toxic n_t", "ordinary n_o")
+    stems = words.groupBy("stem", "root").agg(*[F.expr(f"count_if(n_{c} > 0) words_{c}") for c in "to"],
+                                              *[F.expr(f"sum(n_{c}) texts_{c}") for c in "to"])
+    roots = stems.groupBy("root").agg(*[F.expr(f"count_if(words_{c} > 0) stems_{c}") for c in "to"],
+                                      *[F.expr(f"sum(words_{c}) words_{c}") for c in "to"],
+                                      *[F.expr(f"sum(texts_{c}) texts_{c}") for c in "to"])
+    totals = roots.agg(*[F.expr(f"coalesce({value}, 0) {name}_{c}".replace("*", c)) for c in "to" for name, value in (
+        ("all_texts", "sum(texts_*)"), ("all_words", "sum(words_*)"), ("all_stems", "sum(stems_*)"),
+        ("all_roots", "count_if(stems_* > 0)"))]).first().asDict()
+    given = lambda name: {c: str(totals[f"{name}_{c}"]) for c in "to"}
+    shared = counts.where("word is null").select("root", "tokens")
+    size = shared.agg(F.expr("coalesce(sum(tokens + 1), 1)")).first()[0]
+
+    def smoothed(frame: DataFrame, name: str, count: str, total: str, kinds: str, backoff: str) -> DataFrame:
+        return frame.withColumns({f"{name}_{c}": F.expr(_smooth(
+            f"{count}_{c}", given(total)[c], given(kinds)[c], backoff.replace("*", c))) for c in "to"})
+
+    roots = smoothed(roots.select("root", "stems_t", "stems_o").join(shared, "root"), "by_root", "stems", "all_stems",
+                     "all_roots", f"(tokens + 1) / {size}").withColumn("root_ratio", _certain("by_root", "stems"))
+    stems = smoothed(stems.join(roots.select("root", "by_root_t", "by_root_o", "root_ratio"), "root"), "by_stem", "words",
+                     "all_words", "all_stems", "by_root_*").withColumn("stem_ratio", _certain("by_stem", "words"))
+    # Types of a stem share its mass evenly, in both classes alike.
+    words = smoothed(words.where("n_t + n_o > 1").drop("root").join(stems.select(
+        "stem", "words_t", "words_o", "by_stem_t", "by_stem_o", "stem_ratio"), "stem"), "by_word", "n", "all_texts",
+        "all_words", "by_stem_* / (words_t + words_o)").withColumn("word_ratio", _certain("by_word", "n"))
+    return (words.where("word_ratio <> stem_ratio").selectExpr("word key", "word_ratio ratio"),
+            stems.where("stem_ratio <> root_ratio").selectExpr("stem key", "stem_ratio ratio"),
+            roots.where("root_ratio <> 0").selectExpr("root key", "root_ratio ratio"))
 
 
 class LikelihoodRatio:
-    """Log of a word's toxic over its ordinary likelihood, from the counts of both classes."""
-
-    def __init__(self, words: np.ndarray, stems: np.ndarray, roots: np.ndarray):
-        """``words``: word, stem, toxic and ordinary texts of words seen more than once.
-        ``stems``: stem, root, toxic and ordinary words, and the texts these have in all."""
-        common = (roots + 1) / (roots + 1).sum()
-        word, stem, counts = words[:, 0], words[:, 1], words[:, 2:4].T
-        root_of, totals = np.zeros(1 << STEM_BITS, np.int64), stems[:, 4:6].sum(0)[:, None]
-        root_of[stems[:, 0]] = stems[:, 1]
-        stems = np.stack([np.bincount(stems[:, 0], n, 1 << STEM_BITS) for n in stems[:, 2:4].T])
-        seen = np.flatnonzero(stems.sum(0))
-        kinds = np.stack([np.bincount(root_of[seen], n[seen] > 0, 1 << ROOT_BITS) for n in stems])
-        by_root = self._smooth(kinds, common[None])
-        by_stem = self._smooth(stems, by_root[:, root_of])
-        # Types of a stem share its mass evenly, in both classes alike.
-        share = by_stem[:, stem] / np.maximum(1, stems.sum(0))[stem]
-        by_word = self._smooth(counts, share, totals, stems.sum(1, keepdims=True))
-        self.words = np.full(1 << WORD_BITS, np.nan, np.float32)
-        self.words[word] = self._certain(by_word, counts)
-        self.stems = np.where(stems.sum(0) > 0, self._certain(by_stem, stems), np.nan).astype(np.float32)
-        self.roots = self._certain(by_root, kinds).astype(np.float32)
-
-    @staticmethod
-    def _smooth(counts: np.ndarray, backoff: np.ndarray, total=None, kinds=None) -> np.ndarray:
-        """Discounted shares of each class, with the mass taken off given to ``backoff``."""
-        total = np.maximum(1, counts.sum(1, keepdims=True) if total is None else total)
-        freed = DISCOUNT * ((counts > 0).sum(1, keepdims=True) if kinds is None else kinds) / total
-        return np.maximum(counts - DISCOUNT, 0) / total + np.maximum(freed, 1e-6) * backoff
-
-    @staticmethod
-    def _certain(likelihood: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The log ratio less two standard errors, so that chance differences count nothing."""
-        ratio = np.log(likelihood[0] + 1e-12) - np.log(likelihood[1] + 1e-12)
-        error = 2 * np.sqrt((1 / (counts + 0.5)).sum(0))
-        return np.sign(ratio) * np.maximum(np.abs(ratio) - error, 0)
+    """Looks words up by their full hashes, then by their stems and roots."""
+
+    def __init__(self, *tables: DataFrame):
+        self.tables = []
+        for table in tables:
+            found = table.toArrow()
+            keys, ratios = (found.column(name).to_numpy() for name in ("key", "ratio"))
+            order = np.argsort(keys)
+            self.tables.append((keys[order], ratios[order].astype(np.float32)))
 
     def __call__(self, words: Words) -> np.ndarray:
-        word, stem, root = _slots(words)
-        found = self.words[word]
-        found = np.where(np.isnan(found), self.stems[stem], found)
-        return np.where(np.isnan(found), self.roots[root], found)
+        found, open_ = np.zeros(len(words.hashes), np.float32), np.arange(len(words.hashes))
+        for (keys, ratios), form in zip(self.tables, _forms(words)):
+            if len(keys) and len(open_):
+                form = form[open_]
+                place = np.minimum(np.searchsorted(keys, form), len(keys) - 1)
+                known = keys[place] == form
+                found[open_[known]] = ratios[place[known]]
+                open_ = open_[~known]
+        return found
 
 
 def _features(ratio: LikelihoodRatio):
@@ -141,15 +174,30 @@ def _features(ratio: LikelihoodRatio):
     return run
 
 
-def _calibrate(rows: np.ndarray) -> np.ndarray:
+def _slope_and_bend(weights: np.ndarray):
+    """A part's sums for one step of Newton's method."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, 3))
+        for batch in batches:
+            labels, *inputs = (batch.column(name).to_numpy() for name in ("toxic", "whole", "passage"))
+            inputs = np.column_stack([*inputs, np.ones(len(labels))])
+            chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+            total[0] += inputs.T @ (labels - chance)
+            total[1:] += (inputs * (chance * (1 - chance))[:, None]).T @ inputs
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
+    return run
+
+
+def _calibrate(rows: DataFrame) -> np.ndarray:
     """Logistic weights of (whole, passage, 1) by Newton's method with a small ridge."""
-    inputs, labels = np.column_stack([rows[:, 1:], np.ones(len(rows))]), rows[:, 0]
     weights = np.zeros(3)
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (labels - chance) - 0.01 * weights
-        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.01 * np.eye(3)
-        weights = weights + np.clip(np.linalg.solve(bend, slope), -5, 5)
+        total = sum((np.frombuffer(row.part).reshape(4, 3) for row in rows.mapInArrow(
+            _slope_and_bend(weights), "part binary").toLocalIterator()), np.zeros((4, 3)))
+        step = np.clip(np.linalg.solve(total[1:] + 0.01 * np.eye(3), total[0] - 0.01 * weights), -5, 5)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
     return weights
 
 
@@ -162,34 +210,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Repeated rows are scored alike; other columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != 2)).groupBy("doc_id").agg(
-        F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        F.broadcast(known), "doc_id", "left").withColumn("part", fold(F.col("doc_id")).cast("int"))
+        F.max("toxic").cast("int").alias("toxic"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", fold(F.col("doc_id")).cast("int").alias("part"))
+    texts = docs.join(stored(known, "toxicity"), "doc_id", "left")
 
     taught = F.when(F.col("part") < 2, F.col("toxic")).alias("toxic")
     counts = stored(texts.select("text", taught).mapInArrow(_count, COUNT_SCHEMA).groupBy("word", "stem", "root").agg(
         *[F.sum(name).alias(name) for name in ("toxic", "ordinary", "tokens")]), "toxicity")
 
-    def brought(frame: DataFrame) -> np.ndarray:
-        """The rows of a table that the numbers of slots bound."""
-        return np.column_stack([column.to_numpy() for column in frame.toArrow().columns]).astype(np.int64)
-
-    words = counts.where("word is not null")
-    roots = np.zeros(1 << ROOT_BITS)
-    shared = brought(counts.where("word is null").select("root", "tokens"))
-    roots[shared[:, 0]] = shared[:, 1]
-    ratio = LikelihoodRatio(
-        # Words that share a slot count as one, under the stem of the more frequent.
-        brought(words.groupBy("word").agg(F.max_by("stem", F.col("toxic") + F.col("ordinary")), F.sum("toxic"),
-                                          F.sum("ordinary")).where("`sum(toxic)` + `sum(ordinary)` > 1")),
-        brought(words.groupBy("stem", "root").agg(
-            F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0), F.sum("toxic"), F.sum("ordinary"))),
-        roots)
-
-    features = texts.select("doc_id", "text", "toxic", "part").mapInArrow(_features(ratio), FEATURE_SCHEMA)
-    held = texts.where("part = 3 and toxic is not null").select("doc_id", "text", "toxic", "part").mapInArrow(
-        _features(ratio), FEATURE_SCHEMA).select("toxic", "whole", "passage").toPandas()
-    whole, passage, level = _calibrate(held.to_numpy(np.float64).reshape(-1, 3)).tolist()
+    ratio = LikelihoodRatio(*likelihood_ratios(counts))
+    columns = ["doc_id", "text", "toxic", "part"]
+    features = docs.withColumn("toxic", F.lit(None).cast("int")).select(columns).mapInArrow(
+        _features(ratio), FEATURE_SCHEMA)
+    whole, passage, level = _calibrate(stored(texts.where("part = 3 and toxic is not null").select(columns).mapInArrow(
+        _features(ratio), FEATURE_SCHEMA).select("toxic", "whole", "passage"), "toxicity")).tolist()
     score = 1 / (1 + F.exp(-(F.col("whole") * whole + F.col("passage") * passage + level)))
     return features.select("doc_id", F.coalesce(F.col("part") == 2, F.lit(False)).alias("held_out"),
                            score.alias("score")).withColumn(

@@ -3,7 +3,11 @@
 import random
 from zlib import crc32
 
-from tablemill.llm.toxicity import score_toxicity
+import numpy as np
+import pyarrow as pa
+
+from tablemill.llm.toxicity import COUNT_SCHEMA, LikelihoodRatio, _forms, likelihood_ratios, score_toxicity
+from tablemill.llm.wordhash import Words, text_bytes
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -28,6 +32,23 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert rows[5000].score == rows[5001].score < 0.3
 
 
+def test_words_never_share_counts_however_many_there_are(spark):
+    """An unseen form of a toxic word keeps its stem's ratio beside three million ordinary words."""
+    forms = lambda text: [form.tolist() for form in _forms(Words(*text_bytes(pa.array([text]))))]
+    insults = [f"zarkov{i}" for i in range(400)]  # An invented word, in many forms.
+    rows = [(*form, 5, 0, 0) for form in zip(*forms(" ".join(insults)))]
+    root = rows[0][2]
+    plain = spark.range(3_000_000).selectExpr(
+        "xxhash64(id) word", "xxhash64(id % 300000, 1) stem", "xxhash64(id % 60000, 2) root", "0L toxic", "3L ordinary",
+        "0L tokens")
+    tokens = plain.select("root").distinct().selectExpr(
+        "cast(null as long) word", "cast(null as long) stem", "root", "0L toxic", "0L ordinary", "50L tokens")
+    counts = spark.createDataFrame([*rows, (None, None, root, 0, 0, 2000)], COUNT_SCHEMA).union(plain).union(tokens)
+    ratio = LikelihoodRatio(*likelihood_ratios(counts))
+    unseen = ratio(Words(*text_bytes(pa.array([" ".join(f"zarkovs{i}" for i in range(1000))]))))
+    assert unseen.min() > 1 and np.unique(unseen).size == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
