@@ -13,6 +13,8 @@ share their anchor and travel together as one fragment of text.
 2. Part the remaining fragments by anchor, merge the transforms of each part's shards and keep the
    first place of each repeated window.  Equal fragments of one task are settled there, so a passage found in a third of all
    documents sends one fragment per task.
+   An anchor with too much different text for one part, as at the edges of a passage that stands in many
+   documents, is dealt out by the hash of each whole window instead.
 3. Cut the covered bytes from each document.
 """
 
@@ -38,12 +40,13 @@ PLACE_BITS = np.uint64(24)
 FRAGMENT_SCHEMA = "anchor long, doc_id long, start long, text binary, windows int, size int"
 RANGE_SCHEMA = "doc_id long, start long, end long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-BYTE_HASHES = _random_odd(256, 51)
+WINDOW_SCHEMA = "high long, low long, doc_id long, start long"
+BYTE_HASHES, OTHER_BYTE_HASHES = _random_odd(256, 51), _random_odd(256, 77)
 
 
-def _spans_hash(data: np.ndarray, size: int) -> np.ndarray:
+def _spans_hash(data: np.ndarray, size: int, byte_hashes: np.ndarray = BYTE_HASHES) -> np.ndarray:
     """Hash of the ``size`` bytes from each position, built from spans of doubling width."""
-    hashes, width = BYTE_HASHES.take(data), 1
+    hashes, width = byte_hashes.take(data), 1
     while width * 2 <= size:
         hashes = hashes[:-width] * ORDER_VALUES[width.bit_length()] + hashes[width:]
         width *= 2
@@ -134,6 +137,32 @@ def _later_windows(table: pa.Table) -> pa.Table:
                      "end": start + last - first + LENGTH})
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of 128 bits and the place of every window of the fragments."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        doc_id, start, windows = (batch.column(name).to_numpy() for name in ("doc_id", "start", "windows"))
+        data = np.frombuffer(b"".join(batch.column("text").to_pylist()), np.uint8)
+        row = np.repeat(np.arange(len(windows)), windows)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        # A fragment has LENGTH - 1 bytes more than windows.
+        at = np.arange(len(row)) + row * (LENGTH - 1)
+        yield pa.RecordBatch.from_arrays([
+            *[pa.array(_spans_hash(data, LENGTH, values)[at].view(np.int64)) for values in (BYTE_HASHES, OTHER_BYTE_HASHES)],
+            pa.array(doc_id[row]), pa.array(start[row] + within)],
+            names=[field.split()[0] for field in WINDOW_SCHEMA.split(", ")])
+
+
+def _later_windows_by_hash(fragments: DataFrame) -> DataFrame:
+    """What ``_later_windows`` finds, for fragments that no single task could hold."""
+    windows = fragments.select("doc_id", "start", "text", "windows").mapInArrow(_windows, WINDOW_SCHEMA)
+    first = windows.groupBy("high", "low").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places")).where("places > 1")
+    return windows.join(first, ["high", "low"]).where(F.struct("doc_id", "start") != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -167,9 +196,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     for row in repeated.coalesce(4).mapInArrow(_bit_table, "bits binary").toLocalIterator():
         bits |= np.frombuffer(row.bits, np.uint8)
     fragments = stored(texts.mapInArrow(_repeated_fragments(bits), FRAGMENT_SCHEMA), "repeated_spans")
-    parts = (fragments.agg(F.sum("size")).first()[0] or 0) // PART_BYTES + 1
-    compared = fragments.where("size > 0").groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(
-        _later_windows, RANGE_SCHEMA)
+    open_ = fragments.where("size > 0")
+    large = stored(open_.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(
+        F.col("bytes") > PART_BYTES).select("anchor"), "repeated_spans")
+    small = open_.join(large, "anchor", "left_anti").select(*fragments.columns)
+    parts = (small.agg(F.sum("size")).first()[0] or 0) // PART_BYTES + 1
+    compared = small.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(
+        _later_windows, RANGE_SCHEMA).union(_later_windows_by_hash(open_.join(large, "anchor", "left_semi")))
     settled = fragments.where("size = 0").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     ranges = compared.union(settled).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))

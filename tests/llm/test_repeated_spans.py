@@ -2,6 +2,7 @@
 
 import random
 
+from tablemill.llm import repeated_spans
 from tablemill.llm.repeated_spans import LENGTH, remove_repeated_spans
 
 
@@ -33,3 +34,21 @@ def test_removed_bytes_equal_those_of_a_direct_search(spark):
     rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_spans(frame).collect()}
     assert rows == brute_force(docs)
     assert remove_repeated_spans(frame.limit(0)).count() == 0
+
+
+def test_a_passage_with_many_surroundings_never_fills_one_task(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, edges = text(150), [text(40) for _ in range(6)]
+    docs = [(i, text(120) + rng.choice(edges) + passage + rng.choice(edges) + text(120)) for i in range(600)]
+    compare = repeated_spans._later_windows
+
+    def watched(table):
+        assert sum(table.column("size").to_pylist()) < 40_000
+        return compare(table)
+
+    monkeypatch.setattr(repeated_spans, "_later_windows", watched)
+    monkeypatch.setattr(repeated_spans, "PART_BYTES", 8_000)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_spans(frame).collect()}
+    assert rows == brute_force(docs)
