@@ -61,9 +61,10 @@ def feature_assembler(input_cols: Sequence[str], output_col: str = "features",
 def category_indexer(input_col: str, output_col: str,
                      max_categories: int = MAX_CATEGORIES) -> VectorIndexer:
     """Treats vector slots with at most ``max_categories`` distinct values as
-    categorical and recodes them: 0 first, then ascending values."""
+    categorical and recodes them: 0 first, then ascending values.  A value that
+    first appears when scoring gets a code of its own."""
     return VectorIndexer(inputCol=input_col, outputCol=output_col,
-                         maxCategories=max_categories, handleInvalid="error")
+                         maxCategories=max_categories, handleInvalid="keep")
 
 
 # --- categorical slots of sparse examples -------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -23,6 +24,11 @@ from pyspark.ml.classification import (
 DEFAULT_SEED = 1234
 
 
+def scoring_chain(chain_path: str) -> PipelineModel:
+    """A saved chain without its label indexer, which comes first: scoring needs no label."""
+    return PipelineModel(stages=PipelineModel.load(chain_path).stages[1:])
+
+
 def decision_tree(label_col: str = "label", features_col: str = "features",
                   max_depth: int = 5, max_bins: int = 32, impurity: str = "gini",
                   seed: int = DEFAULT_SEED, checkpoint_interval: int = 10) -> DecisionTreeClassifier:

@@ -25,6 +25,8 @@ from tablemill.operators.features import (
     label_indexer,
 )
 from tablemill.operators.learners import linear_svm
+from tablemill.operators.lookup import spread_lookup
+from tablemill.operators.medians import grouped_medians
 from tablemill.operators.profile import describe_columns
 from tablemill.operators.relational import drop_columns
 from tablemill.session import run_dir
@@ -157,6 +159,49 @@ def passenger_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _survival_job(spark, data_dir).weights
 
 
+# --- missing ages and fares -------------------------------------------------------------------
+
+def fill_ages_and_fares(spark: SparkSession, passengers: DataFrame, out_dir: str) -> DataFrame:
+    """One row per passenger with missing ages and fares replaced by medians of comparable passengers.
+
+    A missing age becomes the median age of the passengers with the same title (such as ``mrs``) in
+    the same class, or else of the class; a missing fare becomes the median fare of the class.  Only
+    values that the manifest gives enter a median.  ``age_filled`` and ``fare_filled`` mark what was replaced.
+    """
+    known = lambda name: F.when(~F.isnan(name), F.col(name)).alias(name)
+    title = F.trim(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1))
+    one = written(one_per_passenger(passengers, ["survived", "pclass", "sex", "name", "age", "fare"]).select(
+        "passenger_id", "survived", "pclass", clean_label("sex").alias("sex"),
+        F.when(title != "", F.lower(title)).alias("title"), known("age"), known("fare")), f"{out_dir}/passengers")
+
+    no_title = F.lit(None).cast("string")
+    entry = lambda column, title: F.struct(
+        F.struct(F.lit(column).alias("column"), F.col("pclass"), title.alias("title")).alias("group"),
+        F.col(column).alias("value"))
+    values = one.select(F.inline(F.array(entry("age", no_title), entry("fare", no_title)))).union(
+        one.where("title is not null").select(F.inline(F.array(entry("age", F.col("title"))))))
+    medians = written(grouped_medians(values, "group", "value", out_dir).select("group.*", "median"),
+                      f"{out_dir}/medians")
+    of_title = medians.where("title is not null").select("pclass", "title", F.col("median").alias("title_age"))
+    of_class = medians.where("title is null").groupBy("pclass").agg(
+        *[F.max(F.when(F.col("column") == name, F.col("median"))).alias(f"class_{name}") for name in ("age", "fare")])
+
+    found = spread_lookup(spread_lookup(one, of_title, ["pclass", "title"], "passenger_id"),
+                          of_class, ["pclass"], "passenger_id")
+    age = F.coalesce("age", "title_age", "class_age")
+    fare = F.coalesce("fare", "class_fare")
+    return found.select(
+        "passenger_id", "survived", "pclass", "sex", "title", age.alias("age"), fare.alias("fare"),
+        (F.col("age").isNull() & age.isNotNull()).alias("age_filled"),
+        (F.col("fare").isNull() & fare.isNotNull()).alias("fare_filled"))
+
+
+def passenger_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest with missing ages and fares filled from comparable passengers."""
+    return fill_ages_and_fares(spark, read_table(spark, data_dir, "passengers"),
+                               run_dir(spark, "passenger_filled_table"))
+
+
 # --- result SQL ----------------------------------------------------------------------------
 
 _ONE_PER_PASSENGER_SQL = """one_passenger AS (
@@ -183,3 +228,17 @@ SELECT p.passenger_id, p.survived, p.pclass, p.age, p.fare, d.sex_index,
        [CAST(p.pclass AS DOUBLE), p.age, p.fare, d.sex_index] AS features
 FROM one_passenger p JOIN dictionary d ON lower(trim(p.sex)) = d.sex
 WHERE p.age IS NOT NULL AND p.fare IS NOT NULL"""
+
+PASSENGER_FILLED_TABLE_SQL = f"""WITH {_ONE_PER_PASSENGER_SQL},
+known AS (
+  SELECT passenger_id, survived, pclass, lower(trim(sex)) AS sex,
+         nullif(lower(trim(regexp_extract(name, '^[^,]*,([^.]*)\\.', 1))), '') AS title,
+         CASE WHEN NOT isnan(age) THEN age END AS age, CASE WHEN NOT isnan(fare) THEN fare END AS fare
+  FROM one_passenger),
+of_title AS (SELECT title, pclass, median(age) AS age FROM known WHERE title IS NOT NULL GROUP BY ALL),
+of_class AS (SELECT pclass, median(age) AS age, median(fare) AS fare FROM known GROUP BY ALL)
+SELECT k.passenger_id, k.survived, k.pclass, k.sex, k.title,
+       coalesce(k.age, t.age, c.age) AS age, coalesce(k.fare, c.fare) AS fare,
+       k.age IS NULL AND coalesce(t.age, c.age) IS NOT NULL AS age_filled,
+       k.fare IS NULL AND c.fare IS NOT NULL AS fare_filled
+FROM known k LEFT JOIN of_title t USING (title, pclass) LEFT JOIN of_class c ON c.pclass = k.pclass"""

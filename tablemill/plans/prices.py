@@ -42,7 +42,7 @@ from tablemill.operators.stats import (
     monthly_mean,
 )
 from tablemill.session import run_dir
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import read_table, written
 
 QUOTE_NUMERIC_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
@@ -159,9 +159,7 @@ def run_quote_quality_check(spark: SparkSession, quotes: DataFrame, out_dir: str
     rows once, partitioned by rule: ``rule=passed`` is the clean table, the
     other partitions form the quarantine.  Counts are read from what was
     written."""
-    tagged_path = f"{out_dir}/checked_quotes"
-    check_bars(quotes).tagged.write.mode("errorifexists").partitionBy("rule").parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
+    tagged = written(check_bars(quotes).tagged, f"{out_dir}/checked_quotes", "rule")
     return QuoteQualityOutputs(
         counts=rule_counts(tagged),
         clean=tagged.where(F.col("rule") == PASSED).drop("rule"),

@@ -92,10 +92,7 @@ class RandomSplit:
 def run_random_split(spark: SparkSession, specimens: DataFrame, out_dir: str,
                      weights=(0.7, 0.3), seed: int = 1234) -> RandomSplit:
     """Seeded random split of all rows, written in one pass with a folder for each part."""
-    path = f"{out_dir}/parts"
-    random_split(specimens, ("train", "test"), weights, seed).write.mode("errorifexists").partitionBy(
-        "part").parquet(path)
-    parts = spark.read.parquet(path)
+    parts = written(random_split(specimens, ("train", "test"), weights, seed), f"{out_dir}/parts", "part")
     names = spark.createDataFrame([("train",), ("test",)], "part string")
     counts = names.join(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows")), "part", "left").select(
         "part", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))

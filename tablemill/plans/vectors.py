@@ -81,15 +81,10 @@ def run_vector_line_ingest(spark: SparkSession, lines: DataFrame, out_dir: str)
     dataset and the quarantined lines with their reason."""
     tagged = _parsed_lines(lines, f"{out_dir}/parsed_lines")
     good = tagged.where(F.col("kind") == "example")
-    widths_path = f"{out_dir}/widths"
-    good.groupBy("dataset").agg(F.max("max_index").cast("int").alias("width")) \
-        .write.mode("errorifexists").parquet(widths_path)
-    widths = spark.read.parquet(widths_path)
-    examples_path = f"{out_dir}/examples"
+    widths = written(good.groupBy("dataset").agg(F.max("max_index").cast("int").alias("width")), f"{out_dir}/widths")
     # One row per dataset: the file-name prefixes bound it, so broadcasting is safe.
-    (good.join(F.broadcast(widths), "dataset").select(*EXAMPLE_COLUMNS, "width")
-     .write.mode("errorifexists").partitionBy("dataset").parquet(examples_path))
-    examples = spark.read.parquet(examples_path).select(*EXAMPLE_COLUMNS, "width")
+    examples = written(good.join(F.broadcast(widths), "dataset").select(*EXAMPLE_COLUMNS, "width"),
+                       f"{out_dir}/examples", "dataset")
     quarantine = tagged.where(F.col("kind") == "quarantined").select(
         "file_name", "line_no", "line", "reason")
     return VectorIngest(examples=examples, quarantine=quarantine, widths=widths)
@@ -211,16 +206,21 @@ class ChainHoldout:
     chain_path: str
 
 
-def run_indexed_chain(spark: SparkSession, examples: DataFrame, out_dir: str,
-                      learner) -> ChainHoldout:
+def fit_indexed_chain(examples: DataFrame, train: DataFrame, learner) -> PipelineModel:
     """Label indexer and categorical-slot indexer fitted on all examples, then
     ``learner`` and a label decoder fitted on the training rows."""
-    train, test = _parts(examples)
     labels = label_indexer("label", "indexed_label").fit(examples)
     slots = category_indexer("features", "indexed_features").fit(examples)
     learner = learner.setLabelCol("indexed_label").setFeaturesCol("indexed_features")
     decoder = label_decoder("prediction", "predicted_label", labels.labels)
-    chain = Pipeline(stages=[labels, slots, learner, decoder]).fit(train)
+    return Pipeline(stages=[labels, slots, learner, decoder]).fit(train)
+
+
+def run_indexed_chain(spark: SparkSession, examples: DataFrame, out_dir: str,
+                      learner) -> ChainHoldout:
+    """Fit the indexed chain with ``learner``, save it and score the test rows."""
+    train, test = _parts(examples)
+    chain = fit_indexed_chain(examples, train, learner)
     chain_path = f"{out_dir}/chain"
     chain.write().save(chain_path)
     decoded = written(chain.transform(test).select(

@@ -1,6 +1,6 @@
 """Typed readers for the raw tables, CSV and LIBSVM files, and text-line parsers."""
 
-from tablemill.sources.files import read_csv, read_libsvm, write_libsvm
+from tablemill.sources.files import read_csv, read_libsvm, read_text_lines, write_libsvm
 from tablemill.sources.libsvm_lines import (
     ParsedVectorLines,
     materialize_ml_examples,
@@ -20,6 +20,7 @@ __all__ = [
     "read_csv",
     "read_libsvm",
     "read_table",
+    "read_text_lines",
     "table_path",
     "write_libsvm",
 ]

@@ -62,10 +62,12 @@ def dataset_of(file_name):
     return expr
 
 
-def classify_vector_lines(lines: DataFrame) -> DataFrame:
+def classify_vector_lines(lines: DataFrame, dataset: str | None = None) -> DataFrame:
     """Row-local parse: adds ``kind`` (example / skipped / quarantined), ``reason``,
     ``dataset``, ``label``, 0-based ``indices``, ``values`` and ``max_index``.
 
+    All lines belong to ``dataset`` if one is named; else each file's name tells its dataset.
+
     A line is well formed when nothing but its label is left after its
     well-formed entries are removed; indices and values are pulled out with ``regexp_extract_all`` and
     typed with array casts.  Only dropping zero values needs a lambda, so
@@ -75,7 +77,7 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
     df = lines.select(
         "file_name", "line_no", "line",
         text.alias("_text"),
-        dataset_of(F.col("file_name")).alias("dataset"),
+        (F.lit(dataset) if dataset else dataset_of(F.col("file_name"))).alias("dataset"),
     )
     label_text = F.regexp_extract("_text", r"^([^ \t]+)", 1)
     shape_ok = F.regexp_replace("_text", _ENTRY_PATTERN, "").rlike(r"^[^ \t]+$")

@@ -82,4 +82,5 @@ def start_monthly_mean_close(spark: SparkSession, landing_dir: str, table_dir: s
 
 
 def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/monthly").select(*MONTHLY_COLUMNS)
+    schema = f"symbol string, year int, month int, mean_close double, n_bars long, {PARTITION_COLUMN} date"
+    return spark.read.schema(schema).parquet(f"{table_dir}/monthly").select(*MONTHLY_COLUMNS)

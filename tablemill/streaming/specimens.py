@@ -13,23 +13,17 @@ exactly-once across stops and restarts.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemill.operators.learners import scoring_chain
 from tablemill.plans.specimens import MEASUREMENTS
 from tablemill.sources.tables import SPECIMENS_SCHEMA
 
 SCORED_COLUMNS = ["specimen_id", "site_code", "recorded_at", "predicted_species"]
 
 
-def scoring_chain(chain_path: str) -> PipelineModel:
-    """The fitted chain without its label indexer: scoring needs no label."""
-    chain = PipelineModel.load(chain_path)
-    return PipelineModel(stages=chain.stages[1:])
-
-
 def start_specimen_scoring(spark: SparkSession, landing_dir: str, chain_path: str,
                            out_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None,

@@ -20,6 +20,8 @@ from tablemill.sources.libsvm_lines import classify_vector_lines
 from tablemill.sources.tables import TEXT_LINES_SCHEMA
 
 STREAM_EXAMPLE_COLUMNS = ["dataset", "file_name", "line_no", "label", "indices", "values"]
+STREAM_EXAMPLE_SCHEMA = ("dataset string, file_name string, line_no long, label double, indices array<int>, "
+                         "values array<double>, batch long")
 
 
 def start_vector_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -52,4 +54,4 @@ def start_vector_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def read_stream_examples(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/examples").select(*STREAM_EXAMPLE_COLUMNS)
+    return spark.read.schema(STREAM_EXAMPLE_SCHEMA).parquet(f"{out_dir}/examples").select(*STREAM_EXAMPLE_COLUMNS)

@@ -8,11 +8,11 @@ import math
 import duckdb
 
 
-def duckdb_result(sql: str, folder: str, tables) -> tuple[list[str], list[tuple]]:
+def duckdb_result(sql: str, folder: str, tables, files: str = "") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
