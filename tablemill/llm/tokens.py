@@ -40,6 +40,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
+        # Most vocabularies only put these characters into lower case, which Python does faster.
+        normalize = self._tokenizer.normalizer.normalize_str
+        plain = [character for character in map(chr, range(33, 384)) if PLAIN.fullmatch(character)]
+        self._normalize = str.lower if all(normalize(each) == each.lower() for each in plain) else normalize
         self._forget()
 
     @classmethod
@@ -58,7 +62,7 @@ class WordEncoder:
         if not PLAIN.fullmatch(word) or "<|" in word:
             return self._tokenizer.encode(word, add_special_tokens=False).ids
         ids: list[int] = []
-        for part in PARTS.findall(self._tokenizer.normalizer.normalize_str(word)):
+        for part in PARTS.findall(self._normalize(word)):
             if part not in self._parts:
                 letters = part.encode().decode("latin-1").translate(self._letters)
                 self._parts[part] = [token.id for token in self._model.tokenize(letters)]
