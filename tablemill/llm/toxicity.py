@@ -25,6 +25,8 @@ STEM_BYTES, ROOT_BYTES = 5, 4
 DISCOUNT = 0.75
 PASSAGE_WORDS = 32
 TOXIC_FROM = 0.3
+#: The models learn from this many labelled documents at most, chosen by a hash of their ids.
+MOST_LABELLED = 250_000
 
 COUNT_SCHEMA = "word long, stem long, root long, toxic long, ordinary long, tokens long"
 FEATURE_SCHEMA = "doc_id long, toxic int, part int, whole double, passage double"
@@ -68,7 +70,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared.append(np.unique(root, return_counts=True))
         if len(shared) == 32:
             shared = [merged(shared)]
-            if len(shared[0][0]) > 2_000_000:
+            if len(shared[0][0]) > 500_000:
                 yield common(shared)
                 shared = []
         for k, toxic in enumerate(block.column("toxic").to_pylist()):
@@ -76,7 +78,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 low, high = words.bounds[k], words.bounds[k + 1]
                 found, first = np.unique(word[low:high], return_index=True)
                 held.append((found, stem[low:high][first], root[low:high][first], np.full(len(found), toxic)))
-        if sum(len(found) for found, *_ in held) > 2_000_000:
+        if sum(len(found) for found, *_ in held) > 500_000:
             yield counted(held)
             held = []
     if held:
@@ -204,15 +206,16 @@ def _calibrate(rows: DataFrame) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` as ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
-    ``labels.toxic`` marks examples by ``doc_id``.  The models count fourths 0 and 1 of them,
+    ``labels.toxic`` marks examples by ``doc_id``; ``MOST_LABELLED`` of them are learnt from.  The models count fourths 0 and 1 of them,
     fourth 3 sets the scale of the scores, and rows of fourth 2 are held out.  A null or empty text gets
     the score of a text without evidence.  Without any labels every score is 0.5 or less.
     Repeated rows are scored alike; other columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != 2)).groupBy("doc_id").agg(
-        F.max("toxic").cast("int").alias("toxic"))
+        F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", fold(F.col("doc_id")).cast("int").alias("part"))
-    texts = docs.join(stored(known, "toxicity"), "doc_id", "left")
+    # Bounded by MOST_LABELLED short rows, so broadcasting is safe and no text is shuffled.
+    texts = docs.join(F.broadcast(stored(known, "toxicity")), "doc_id", "left")
 
     taught = F.when(F.col("part") < 2, F.col("toxic")).alias("toxic")
     counts = stored(texts.select("text", taught).mapInArrow(_count, COUNT_SCHEMA).groupBy("word", "stem", "root").agg(
