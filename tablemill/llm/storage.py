@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.session import run_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that a Python worker gets at once.  Whole texts are long, and the usual 10,000 of them fill its memory.
+TEXTS_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -19,5 +23,10 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = run_dir(spark, job)
-    frame.write.parquet(path)
+    rows = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(int(rows), TEXTS_PER_BATCH) if int(rows) > 0 else TEXTS_PER_BATCH))
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
     return spark.read.schema(frame.schema).parquet(path)

@@ -61,6 +61,9 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text"
             yield (batch.slice(row, end - row), data[offsets[row]:offsets[end]],
                    offsets[row:end + 1] - offsets[row])
             row = end
+        # Arrow keeps freed memory; beside the JVM and the workers of other tasks it is better given back.
+        del batch, data
+        pa.default_memory_pool().release_unused()
 
 
 class Words:
