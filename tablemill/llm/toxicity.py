@@ -1,9 +1,11 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-Two word models, one of toxic and one of ordinary texts, give each word of a text two likelihoods.
+Two models, one of toxic and one of ordinary texts, give each word of a text two likelihoods, given
+the word before it.  A pair of words rarely seen in a class backs off to how often both classes together
+have it, so that only expressions whose words a class joins otherwise than the other one count.
 A word rarely seen in a class backs off to its stem, weighted by how many different words with
 that stem the class has, and the shortest stems back off to their share of the whole corpus,
-which both classes have in common.  Words, stems and roots are counted in tables keyed by their full hashes, which
+which both classes have in common.  Pairs, words, stems and roots are counted in tables keyed by their full hashes, which
 grow with the labelled texts; only those whose classes differ otherwise than their shorter form are
 brought together as the model.  A text's score compares the two log-likelihoods per word, over
 the whole text and over its most toxic passage.
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.storage import read_table, stored
-from tablemill.llm.wordhash import Words, text_blocks
+from tablemill.llm.wordhash import ORDER_VALUES, Words, mix, text_blocks
 
 STEM_BYTES, ROOT_BYTES = 5, 4
 DISCOUNT = 0.75
@@ -29,6 +31,9 @@ TOXIC_FROM = 0.3
 MOST_LABELLED = 250_000
 
 COUNT_SCHEMA = "word long, stem long, root long, toxic long, ordinary long, tokens long"
+PAIR_SCHEMA = "before long, word long, toxic long, ordinary long"
+#: Word pairs that a task holds before it sums them up.
+PAIRS_TOGETHER = 2_000_000
 FEATURE_SCHEMA = "doc_id long, toxic int, part int, whole double, passage double"
 
 
@@ -87,6 +92,36 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield common(shared)
 
 
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before.view(np.uint64) * ORDER_VALUES[0] + word.view(np.uint64) * ORDER_VALUES[1])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each class that hold a pair of neighbouring words."""
+    def counted(held: list) -> pa.RecordBatch:
+        keys, before, word, toxic = (np.concatenate(x) for x in zip(*held))
+        _, first, place, total = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        toxic = np.bincount(place, toxic, len(first)).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (before[first], word[first], toxic, total - toxic)],
+            names=[field.split()[0] for field in PAIR_SCHEMA.split(", ")])
+
+    held, size = [], 0
+    for block, data, offsets in text_blocks(batches):
+        words = Words(data, offsets)
+        hashes = words.hashes.view(np.int64)
+        for toxic, low, high in zip(block.column("toxic").to_pylist(), words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+            if high - low > 1:
+                keys, first = np.unique(_pair_keys(hashes[low:high - 1], hashes[low + 1:high]), return_index=True)
+                held.append((keys, hashes[low + first], hashes[low + first + 1], np.full(len(keys), toxic, np.int8)))
+                size += len(keys)
+        if size > PAIRS_TOGETHER:
+            yield counted(held)
+            held, size = [], 0
+    if held:
+        yield counted(held)
+
+
 def _smooth(count: str, total: str, kinds: str, backoff: str) -> str:
     """Discounted share of a class, with the mass taken off given to ``backoff``."""
     return (f"greatest({count} - {DISCOUNT}, 0) / greatest({total}, 1)"
@@ -135,11 +170,47 @@ def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
             roots.where("root_ratio <> 0").selectExpr("root key", "root_ratio ratio"))
 
 
-class LikelihoodRatio:
-    """Looks words up by their full hashes, then by their stems and roots."""
+def pair_ratios(counts: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``ratio``: what a word's ratio gains after a certain other word.
+
+    ``counts`` has the columns of ``PAIR_SCHEMA``, one row per pair.  In each class a pair has its discounted
+    share of what follows the first word.  The mass taken off goes to the pair's share in both classes
+    together, which itself backs off to the number of different words that the second word follows.
+    Both are measured against how much the class prefers the second word anyway, since the word's own
+    ratio holds that already.  Pairs whose gain may be chance are left out.
+    """
+    pairs = counts.selectExpr("before", "word", "toxic n_t", "ordinary n_o", "toxic + ordinary n_a")
+    summed = lambda name: [F.sum(f"n_{c}").alias(f"{name}_{c}") for c in "toa"]
+    kinds = lambda name: [F.count_if(F.col(f"n_{c}") > 0).alias(f"{name}_{c}") for c in "toa"]
+    contexts = pairs.groupBy("before").agg(*summed("follow"), *kinds("followers"))
+    seconds = pairs.groupBy("word").agg(*summed("second"), F.count("*").alias("preceding"))
+    total = seconds.agg(*[F.coalesce(F.sum(f"second_{c}"), F.lit(0)).alias(c) for c in "toa"],
+                        F.coalesce(F.sum("preceding"), F.lit(0)).alias("kinds")).first()
+
+    def share(c: str, backoff: str) -> str:
+        return (f"if(follow_{c} = 0, {backoff}, (greatest(n_{c} - {DISCOUNT}, 0)"
+                f" + {DISCOUNT} * followers_{c} * {backoff}) / follow_{c})")
+
+    found = pairs.where("n_a > 1").join(contexts, "before").join(seconds, "word").withColumn(
+        "by_both", F.expr(share("a", f"(preceding / {max(total.kinds, 1)})")))
+    for c in "to":
+        expected = f"second_a * {total[c] / max(total.a, 1)}D"
+        found = found.withColumn(f"liking_{c}", F.expr(f"(second_{c} + 0.5) / ({expected} + 0.5)")).withColumn(
+            f"by_pair_{c}", F.expr(f"{share(c, f'(by_both * liking_{c})')} / liking_{c}"))
+    return found.select("before", "word", _certain("by_pair", "n").alias("ratio")).where("ratio <> 0")
 
-    def __init__(self, *tables: DataFrame):
-        self.tables = []
+
+class LikelihoodRatio:
+    """Looks words up by their full hashes, then by their stems and roots, and adds what pairs of words gain."""
+
+    def __init__(self, *tables: DataFrame, pairs: DataFrame | None = None):
+        self.tables, self.pairs = [], None
+        if pairs is not None:
+            found = pairs.toArrow()
+            before, word, ratios = (found.column(name).to_numpy() for name in ("before", "word", "ratio"))
+            keys = _pair_keys(before, word)
+            order = np.argsort(keys)
+            self.pairs = keys[order], ratios[order].astype(np.float32)
         for table in tables:
             found = table.toArrow()
             keys, ratios = (found.column(name).to_numpy() for name in ("key", "ratio"))
@@ -155,6 +226,15 @@ class LikelihoodRatio:
                 known = keys[place] == form
                 found[open_[known]] = ratios[place[known]]
                 open_ = open_[~known]
+        if self.pairs is not None and len(self.pairs[0]) and len(found) > 1:
+            keys, ratios = self.pairs
+            form = _pair_keys(words.hashes[:-1], words.hashes[1:])
+            place = np.minimum(np.searchsorted(keys, form), len(keys) - 1)
+            known = keys[place] == form
+            # The first word of a text follows none.
+            opens = words.bounds[(words.bounds > 0) & (words.bounds < len(found))]
+            known[opens - 1] = False
+            found[1:][known] += ratios[place[known]]
         return found
 
 
@@ -221,7 +301,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts = stored(texts.select("text", taught).mapInArrow(_count, COUNT_SCHEMA).groupBy("word", "stem", "root").agg(
         *[F.sum(name).alias(name) for name in ("toxic", "ordinary", "tokens")]), "toxicity")
 
-    ratio = LikelihoodRatio(*likelihood_ratios(counts))
+    pairs = stored(texts.where("part < 2 and toxic is not null").select("text", "toxic").mapInArrow(
+        _count_pairs, PAIR_SCHEMA).groupBy("before", "word").agg(
+        *[F.sum(name).alias(name) for name in ("toxic", "ordinary")]), "toxicity")
+
+    ratio = LikelihoodRatio(*likelihood_ratios(counts), pairs=pair_ratios(pairs))
     columns = ["doc_id", "text", "toxic", "part"]
     features = docs.withColumn("toxic", F.lit(None).cast("int")).select(columns).mapInArrow(
         _features(ratio), FEATURE_SCHEMA)

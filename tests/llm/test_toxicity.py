@@ -32,6 +32,25 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert rows[5000].score == rows[5001].score < 0.3
 
 
+def test_the_same_ordinary_words_are_told_apart_by_their_order(spark):
+    """Every made-up text holds both words; only next to each other, in one order, are they an insult."""
+    rng = random.Random(5)
+    plain = [a + b for a in ("ba", "de", "fi", "gol", "hu") for b in ("man", "ter", "lin", "sor", "ket", "dan")]
+    docs, labels = [], []
+    for i in range(2000):
+        toxic = i % 4 == 0
+        words = [rng.choice(plain) for _ in range(rng.randrange(20, 60))]
+        for _ in range(2):
+            place = rng.randrange(len(words))
+            words[place:place] = ["muddy", "kettle"] if toxic else ["kettle", "muddy"]
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    rows = score_toxicity(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+                          spark.createDataFrame(labels, "doc_id long, toxic int")).where("held_out").collect()
+    assert len(rows) > 400
+    assert sum(row.predicted == (row.doc_id % 4 == 0) for row in rows) >= 0.97 * len(rows)
+
+
 def test_words_never_share_counts_however_many_there_are(spark):
     """An unseen form of a toxic word keeps its stem's ratio beside three million ordinary words."""
     forms = lambda text: [form.tolist() for form in _forms(Words(*text_bytes(pa.array([text]))))]
