@@ -10,6 +10,7 @@ hinge-loss linear classifier and the rest are scored.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,7 @@ from tablemill.operators.features import (
     label_indexer,
 )
 from tablemill.operators.learners import linear_svm
+from tablemill.operators.logistic import fit_logistic
 from tablemill.operators.lookup import spread_lookup
 from tablemill.operators.medians import grouped_medians
 from tablemill.operators.profile import describe_columns
@@ -161,18 +163,21 @@ def passenger_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- missing ages and fares -------------------------------------------------------------------
 
-def fill_ages_and_fares(spark: SparkSession, passengers: DataFrame, out_dir: str) -> DataFrame:
+def fill_ages_and_fares(spark: SparkSession, passengers: DataFrame, out_dir: str, keep: tuple[str, ...] = ()
+                        ) -> DataFrame:
     """One row per passenger with missing ages and fares replaced by medians of comparable passengers.
 
     A missing age becomes the median age of the passengers with the same title (such as ``mrs``) in
     the same class, or else of the class; a missing fare becomes the median fare of the class.  Only
     values that the manifest gives enter a median.  ``age_filled`` and ``fare_filled`` mark what was replaced.
+    Columns named in ``keep`` follow as stored.
     """
     known = lambda name: F.when(~F.isnan(name), F.col(name)).alias(name)
     title = F.trim(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1))
-    one = written(one_per_passenger(passengers, ["survived", "pclass", "sex", "name", "age", "fare"]).select(
+    one = written(one_per_passenger(passengers, ["survived", "pclass", "sex", "name", "age", "fare", *keep]).select(
         "passenger_id", "survived", "pclass", clean_label("sex").alias("sex"),
-        F.when(title != "", F.lower(title)).alias("title"), known("age"), known("fare")), f"{out_dir}/passengers")
+        F.when(title != "", F.lower(title)).alias("title"), known("age"), known("fare"), *keep),
+        f"{out_dir}/passengers")
 
     no_title = F.lit(None).cast("string")
     entry = lambda column, title: F.struct(
@@ -193,7 +198,7 @@ def fill_ages_and_fares(spark: SparkSession, passengers: DataFrame, out_dir: str
     return found.select(
         "passenger_id", "survived", "pclass", "sex", "title", age.alias("age"), fare.alias("fare"),
         (F.col("age").isNull() & age.isNotNull()).alias("age_filled"),
-        (F.col("fare").isNull() & fare.isNotNull()).alias("fare_filled"))
+        (F.col("fare").isNull() & fare.isNotNull()).alias("fare_filled"), *keep)
 
 
 def passenger_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +207,50 @@ def passenger_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                run_dir(spark, "passenger_filled_table"))
 
 
+# --- odds of survival -------------------------------------------------------------------------
+
+ODDS_TERMS = ["class_2", "class_3", "female", "age", "fare", "family_size"]
+ODDS_SCHEMA = ("term string, coefficient double, std_error double, odds_ratio double, odds_low double, "
+               "odds_high double")
+
+
+@dataclass
+class SurvivalOdds:
+    odds: DataFrame           # one row per term of the regression
+    observations: DataFrame   # the passengers used, with the terms' values
+    n_used: int
+    n_left_out: int           # passengers whose sex, age or fare stays unknown
+
+
+def run_survival_odds(spark: SparkSession, passengers: DataFrame, out_dir: str) -> SurvivalOdds:
+    """Regress survival on class, sex, age, fare and family size, with 95% limits of each term's odds ratio.
+
+    Missing ages and fares are filled first.  All estimates are null where no unique finite ones exist.
+    """
+    filled = written(fill_ages_and_fares(spark, passengers, f"{out_dir}/filled", keep=("sibsp", "parch")).select(
+        "passenger_id", "survived", (F.col("pclass") == 2).cast("int").alias("class_2"),
+        (F.col("pclass") == 3).cast("int").alias("class_3"), (F.col("sex") == "female").cast("int").alias("female"),
+        "age", "fare", (F.col("sibsp") + F.col("parch")).alias("family_size")), f"{out_dir}/observations")
+    used = filled.dropna()
+    n_used, n_rows = used.count(), filled.count()
+    LOG.info("survival odds: %d passengers used, %d left out", n_used, n_rows - n_used)
+
+    terms, fitted = ["intercept", *ODDS_TERMS], fit_logistic(used, "survived", ODDS_TERMS)
+    rows = [(term, *[None] * 5) for term in terms]
+    if fitted is not None:
+        errors = fitted[1].diagonal() ** 0.5
+        rows = [(term, b, e, *[math.exp(min(x, 709.0)) for x in (b, b - 1.96 * e, b + 1.96 * e)])
+                for term, b, e in zip(terms, fitted[0].tolist(), errors.tolist())]
+    return SurvivalOdds(odds=spark.createDataFrame(rows, ODDS_SCHEMA), observations=used,
+                        n_used=n_used, n_left_out=n_rows - n_used)
+
+
+def passenger_survival_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How class, sex, age, fare and family size each change the odds of survival."""
+    return run_survival_odds(spark, read_table(spark, data_dir, "passengers"),
+                             run_dir(spark, "passenger_survival_odds")).odds
+
+
 # --- result SQL ----------------------------------------------------------------------------
 
 _ONE_PER_PASSENGER_SQL = """one_passenger AS (

@@ -1,4 +1,5 @@
-"""Analyses that follow each symbol's bars through time: returns and risk, revised monthly means.
+"""Analyses that follow each symbol's bars through time: returns and risk, revised monthly means,
+monthly bars and a test of buying past winners.
 
 The newest delivery of each bar is chosen first (see :mod:`tablemill.operators.current`).  What is left
 of a symbol is at most one row a day, so a window over one symbol stays small even where a symbol
@@ -88,6 +89,82 @@ def monthly_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_revisions(read_table(spark, data_dir, "daily_quotes"))
 
 
+# --- monthly bars ------------------------------------------------------------------------
+
+def monthly_bars(quotes: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume of each symbol and month, adjusted for splits and dividends.
+
+    Stored prices are scaled by the bar's own ratio of adjusted to stored close.  The extremes are taken over
+    all four prices of each bar, so that a bar with high and low swapped does no harm.
+    """
+    def adjusted(price: str) -> Column:
+        return F.when(valid_price(price), F.col(price) * (F.col("adj_close") / F.col("close")))
+
+    names = ["open", "high", "low"]
+    bars = current_bars(quotes).where(valid_price("close") & valid_price("adj_close")).select(
+        "symbol", "trade_date", "adj_close", "volume", *[adjusted(name).alias(name) for name in names])
+    prices = [*names, "adj_close"]
+    return bars.groupBy("symbol", F.year("trade_date").alias("year"), F.month("trade_date").alias("month")).agg(
+        F.count("*").alias("n_bars"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("trade_date"))).alias("open"),
+        F.max(F.greatest(*prices)).alias("high"), F.min(F.least(*prices)).alias("low"),
+        F.max_by("adj_close", "trade_date").alias("close"), F.sum("volume").alias("volume"))
+
+
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly adjusted bars of each symbol, for charts and long-term comparison."""
+    return monthly_bars(read_table(spark, data_dir, "daily_quotes"))
+
+
+# --- buying past winners -----------------------------------------------------------------
+
+@dataclass
+class MomentumBacktest:
+    months: DataFrame    # one row per month with an eligible symbol
+    winners: DataFrame   # year, month, symbol, past_return, gain
+
+
+def run_momentum_backtest(spark: SparkSession, quotes: DataFrame, out_dir: str) -> MomentumBacktest:
+    """Each month, hold the tenth of the symbols that rose most over the past year, and compare with holding all.
+
+    A symbol's past return reaches from thirteen months to one month before; its gain is that of the month
+    itself.  Months are counted through from year 0.  Daily bars are reduced to one price a month before any
+    window: one window follows a symbol's months, the other ranks the symbols of a month.
+    """
+    number = (F.year("trade_date") * 12 + F.month("trade_date") - 1).alias("number")
+    prices = written(current_bars(quotes).where(valid_price("adj_close")).groupBy("symbol", number).agg(
+        F.max_by("adj_close", "trade_date").alias("price")), f"{out_dir}/monthly_prices")
+    last = prices.agg(F.max("number")).first()[0]
+
+    months = Window.partitionBy("symbol").orderBy("number")
+    at = lambda distance: F.first("price").over(months.rangeBetween(distance, distance))
+    eligible = prices.select(
+        "symbol", (F.col("number") + 1).alias("number"), (F.col("price") / at(-12) - 1).alias("past_return"),
+        F.coalesce(at(1) / F.col("price") - 1, F.lit(0.0)).alias("gain")
+    ).where(F.col("past_return").isNotNull() & (F.col("number") <= F.lit(last)))
+    symbols = Window.partitionBy("number")
+    place = F.row_number().over(symbols.orderBy(F.desc("past_return"), "symbol"))
+    ranked = written(eligible.withColumn("winner", place <= F.ceil(F.count("*").over(symbols) / 10)),
+                     f"{out_dir}/eligible")
+
+    calendar = [F.floor(F.col("number") / 12).cast("int").alias("year"), (F.col("number") % 12 + 1).alias("month")]
+    winners = written(ranked.where("winner").select(*calendar, "symbol", "past_return", "gain"), f"{out_dir}/winners")
+    returns = ranked.groupBy("number").agg(
+        F.count("*").alias("n_eligible"), F.count_if("winner").alias("n_winners"),
+        F.avg(F.when(F.col("winner"), F.col("gain"))).alias("winners_return"), F.avg("gain").alias("all_return"))
+    # One row a month is left, so the running products fit one task.
+    so_far = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    return MomentumBacktest(winners=winners, months=returns.select(
+        *calendar, "n_eligible", "n_winners", "winners_return", "all_return",
+        *[F.product(F.col(f"{name}_return") + 1).over(so_far).alias(f"{name}_value") for name in ("winners", "all")]))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and running results of buying the past year's best symbols, beside those of holding all."""
+    return run_momentum_backtest(spark, read_table(spark, data_dir, "daily_quotes"),
+                                 run_dir(spark, "momentum_backtest")).months
+
+
 # --- result SQL --------------------------------------------------------------------------
 
 SYMBOL_RISK_REPORT_SQL = f"""WITH {CURRENT_BARS_SQL},
@@ -114,3 +191,37 @@ SELECT f.symbol, CAST(year(f.trade_date) AS INTEGER) AS year, CAST(month(f.trade
        count(*) - count(r.symbol) AS n_added,
        count(*) FILTER (WHERE r.symbol IS NOT NULL AND r.close IS DISTINCT FROM f.close) AS n_changed
 FROM current_bars f LEFT JOIN reported_bars r USING (symbol, trade_date) GROUP BY ALL"""
+
+MONTHLY_PRICE_BARS_SQL = f"""WITH {CURRENT_BARS_SQL},
+adjusted AS (
+  SELECT symbol, trade_date, adj_close, volume,
+         CASE WHEN open > 0 AND isfinite(open) THEN open * (adj_close / close) END AS open,
+         CASE WHEN high > 0 AND isfinite(high) THEN high * (adj_close / close) END AS high,
+         CASE WHEN low > 0 AND isfinite(low) THEN low * (adj_close / close) END AS low
+  FROM current_bars WHERE close > 0 AND isfinite(close) AND adj_close > 0 AND isfinite(adj_close))
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month,
+       count(*) AS n_bars, arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open,
+       max(greatest(open, high, low, adj_close)) AS high, min(least(open, high, low, adj_close)) AS low,
+       arg_max(adj_close, trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume
+FROM adjusted GROUP BY ALL"""
+
+MOMENTUM_BACKTEST_SQL = f"""WITH {CURRENT_BARS_SQL},
+monthly AS (
+  SELECT symbol, year(trade_date) * 12 + month(trade_date) - 1 AS number, arg_max(adj_close, trade_date) AS price
+  FROM current_bars WHERE adj_close > 0 AND isfinite(adj_close) GROUP BY ALL),
+eligible AS (
+  SELECT b.symbol, b.number + 1 AS number, b.price / y.price - 1 AS past_return,
+         coalesce(m.price / b.price - 1, 0) AS gain
+  FROM monthly b JOIN monthly y ON y.symbol = b.symbol AND y.number = b.number - 12
+  LEFT JOIN monthly m ON m.symbol = b.symbol AND m.number = b.number + 1
+  WHERE b.number < (SELECT max(number) FROM monthly)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY number ORDER BY past_return DESC, symbol)
+            <= ceil(count(*) OVER (PARTITION BY number) / 10) AS winner FROM eligible),
+returns AS (
+  SELECT number, count(*) AS n_eligible, count(*) FILTER (WHERE winner) AS n_winners,
+         avg(gain) FILTER (WHERE winner) AS winners_return, avg(gain) AS all_return FROM ranked GROUP BY number)
+SELECT CAST(number // 12 AS INTEGER) AS year, CAST(number % 12 + 1 AS INTEGER) AS month, n_eligible, n_winners,
+       winners_return, all_return, product(winners_return + 1) OVER w AS winners_value,
+       product(all_return + 1) OVER w AS all_value
+FROM returns WINDOW w AS (ORDER BY number)"""

@@ -17,7 +17,7 @@ CASES = [
              "monthly_mean_close_first20 monthly_mean_close_by_symbol hv_ratio close_below_600_rows "
              "high_above_500_rows quote_preview quote_describe quote_quality_check quote_latest_merge price_report "
              "raw_table_profile current_bar_restatements quote_delivery_lag"),
-    (price_history, "symbol_risk_report monthly_close_revisions"),
+    (price_history, "symbol_risk_report monthly_close_revisions monthly_price_bars momentum_backtest"),
     (csv_prices, "quote_csv_ingest quote_line_quarantine csv_price_report csv_monthly_mean_close"),
     (vectors, "vector_line_ingest vector_line_quarantine vector_label_index vector_category_slots"),
     (specimens, "describe_specimens specimen_feature_vectors species_label_index site_submission_quality"),

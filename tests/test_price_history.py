@@ -13,7 +13,9 @@ from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import RAW_TABLES, data_dir
 
 CASES = [(price_history.symbol_risk_report, price_history.SYMBOL_RISK_REPORT_SQL),
-         (price_history.monthly_close_revisions, price_history.MONTHLY_CLOSE_REVISIONS_SQL)]
+         (price_history.monthly_close_revisions, price_history.MONTHLY_CLOSE_REVISIONS_SQL),
+         (price_history.monthly_price_bars, price_history.MONTHLY_PRICE_BARS_SQL),
+         (price_history.momentum_backtest, price_history.MOMENTUM_BACKTEST_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -62,3 +64,32 @@ def test_only_deliveries_before_the_cut_are_reported(spark):
     got = {(row.symbol, row.month): tuple(row)[3:] for row in price_history.close_revisions(quotes(spark, rows)).collect()}
     assert got == {("A", 1): (3, 4, 15.0, 62 / 3, 1, 1), ("A", 12): (1, 1, 1.0, 1.0, 0, 0),
                    ("B", 12): (0, 1, None, 1.0, 1, 0)}
+
+
+def test_monthly_bars_of_made_up_prices(spark):
+    at = dt.datetime(2015, 3, 1)
+    day = lambda number: dt.date(2015, 1, number)
+    rows = [("A", day(2), None, 8.0, 12.0, 10.0, 5.0, None, at),      # no open, high and low swapped
+            ("A", day(5), 10.0, 14.0, float("nan"), 12.0, 6.0, 7, at),
+            ("A", day(6), 99.0, 99.0, 99.0, 0.0, 9.0, 100, at),       # no valid close
+            ("B", day(2), -1.0, None, None, 3.0, 3.0, None, at)]
+    bars = {row.symbol: tuple(row)[3:] for row in price_history.monthly_bars(
+        spark.createDataFrame(rows, DAILY_QUOTES_SCHEMA)).collect()}
+    assert bars == {"A": (2, 5.0, 7.0, 4.0, 6.0, 7), "B": (1, None, 3.0, 3.0, 3.0, None)}
+
+
+def test_later_prices_never_alter_the_winners(spark, scratch_dir):
+    """Eleven made-up symbols over 14 months: two win each month, and one of them is not traded at the end."""
+    at = "2020-01-01 00:00"
+    months = [f"{2015 + k // 12}-{k % 12 + 1:02d}-15" for k in range(14)]
+    rows = [(f"S{s:02d}", day, 100.0 + s * k, at) for s in range(11) for k, day in enumerate(months)
+            if not (s == 10 and k == 13)]
+    first = price_history.run_momentum_backtest(spark, quotes(spark, rows), f"{scratch_dir}/first")
+    (month,) = first.months.collect()
+    assert (month.year, month.month, month.n_eligible, month.n_winners) == (2016, 2, 11, 2)
+    assert month.winners_return == pytest.approx((0 + (100 + 9 * 13) / (100 + 9 * 12) - 1) / 2)
+    assert month.winners_value == pytest.approx(1 + month.winners_return)
+    changed = [(s, day, price * 50 if day == months[13] and s == "S00" else price, at) for s, day, price, at in rows]
+    second = price_history.run_momentum_backtest(spark, quotes(spark, changed), f"{scratch_dir}/second")
+    names = lambda result: {(row.month, row.symbol) for row in result.winners.collect()}
+    assert names(first) == names(second) == {(2, "S09"), (2, "S10")}
