@@ -102,8 +102,10 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, before, word, toxic = (np.concatenate(x) for x in zip(*held))
         _, first, place, total = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         toxic = np.bincount(place, toxic, len(first)).astype(np.int64)
+        # Rows with the same first word next to each other compress well in the shuffle.
+        order = np.argsort(before[first])
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (before[first], word[first], toxic, total - toxic)],
+            [pa.array(x[order]) for x in (before[first], word[first], toxic, total - toxic)],
             names=[field.split()[0] for field in PAIR_SCHEMA.split(", ")])
 
     held, size = [], 0
@@ -303,7 +305,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     pairs = stored(texts.where("part < 2 and toxic is not null").select("text", "toxic").mapInArrow(
         _count_pairs, PAIR_SCHEMA).groupBy("before", "word").agg(
-        *[F.sum(name).alias(name) for name in ("toxic", "ordinary")]), "toxicity")
+        *[F.sum(name).alias(name) for name in ("toxic", "ordinary")]).sortWithinPartitions("before"), "toxicity")
 
     ratio = LikelihoodRatio(*likelihood_ratios(counts), pairs=pair_ratios(pairs))
     columns = ["doc_id", "text", "toxic", "part"]
