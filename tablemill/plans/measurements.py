@@ -34,15 +34,17 @@ def ranges_by_species(ranges: DataFrame) -> DataFrame:
             .groupBy("species_key").agg(F.collect_set("range").alias("ranges")))
 
 
+def lies_within(name: str, value: Column) -> Column:
+    """Whether ``value`` lies within one of the row's ``ranges`` for the measurement ``name``."""
+    return F.exists("ranges", lambda r: (r["measurement"] == name) & (value >= r["low"]) & (value <= r["high"])) \
+        & ~F.isnan(value)
+
+
 def _judged(name: str) -> Column:
     """A measurement's name, value and finding."""
-    def lies_within(value: Column) -> Column:
-        return F.exists("ranges", lambda r: (r["measurement"] == name) & (value >= r["low"]) & (value <= r["high"])) \
-            & ~F.isnan(value)
-
     value = F.col(name)
-    finding = (F.when(lies_within(value), F.lit(EXPECTED))
-               .when(lies_within(value / 10), F.lit(IN_MILLIMETRES))
+    finding = (F.when(lies_within(name, value), F.lit(EXPECTED))
+               .when(lies_within(name, value / 10), F.lit(IN_MILLIMETRES))
                .when(value.isNotNull() & F.exists("ranges", lambda r: r["measurement"] == name), F.lit(UNEXPECTED)))
     return F.struct(F.lit(name).alias("measurement"), value.alias("value"), finding.alias("finding"))
 
