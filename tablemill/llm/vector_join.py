@@ -2,35 +2,37 @@
 
 Unit vectors with cosine ``c`` or more lie within squared distance ``2 - 2c``.  A rotation spreads
 that distance over all coordinates, which are then split into blocks.  In at least
-one block a linked pair is within its proportional share of the squared distance.  Each
-block is range-joined on a grid over its first coordinates, whose number grows with the
-table so that cells keep their size.  Every candidate is verified in double precision, and
-counted only in the first block that proposes it.
+one block a linked pair is within its proportional share of the squared distance.  Pairs that are
+so in no block are dropped, and all others are verified in double precision.
+
+The vectors are dealt to parts, and each pair of parts is compared in one task.  So the work grows
+with the square of the number of different vectors, but a task's memory does not
+grow, and each vector is sent only once for each part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import product
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablemill.llm.components import connected_components
 from tablemill.llm.storage import read_table, stored
 
 BLOCKS = 4
-#: A grid cell with more vectors is dealt to several tasks, each with this many at most.
-PART_ROWS = 8192
-#: Rows compared with all others of a task at once.
-STRIP_ROWS = 256
+#: Vector components in one part; more vectors make more parts.
+PART_VALUES = 1 << 23
+#: Parts of a small table, whose pairs are enough tasks to share the work.
+LEAST_PARTS = 4
+#: Rows of the one and the other part that are compared at once.
+STRIP_ROWS, STRIP_OTHERS = 512, 2048
+#: Found links that are grouped at once.
+LINKS_TOGETHER = 1_000_000
 ROTATION_SEED = 20
 SLACK = 1e-6
 
-PLACED_SCHEMA = "width int, block int, cell string, home boolean, class_id long, copies long, vector binary"
 LINK_SCHEMA = "class_id long, links long, joined long"
 
 
@@ -44,82 +46,59 @@ def _reach(threshold: float, blocks: int) -> float:
     return float(np.sqrt((2 - 2 * threshold + SLACK) / blocks))
 
 
-def _place(threshold: float, grid: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for class_id, copies, values in zip(*(column.to_pylist() for column in batch.columns)):
-                vector = np.array(values, np.float64)
-                vector = vector / np.abs(vector).max()
-                vector = vector / np.linalg.norm(vector) @ rotation_of(len(vector))
-                blocks = np.array_split(vector, min(BLOCKS, len(vector)))
-                reach = _reach(threshold, len(blocks))
-                for block, part in enumerate(blocks):
-                    scaled = part[:grid] / (2 * reach)
-                    home = np.floor(scaled).astype(int)
-                    side = np.where(scaled - home < 0.5, -1, 1)
-                    away = np.where(side < 0, scaled - home, home + 1 - scaled)
-                    for step in product((0, 1), repeat=len(home)):
-                        if sum(a * a for a, x in zip(away, step) if x) <= 0.25 + SLACK:
-                            cell = ",".join(map(str, home + side * step))
-                            rows.append((len(vector), block, cell, not any(step), class_id, copies,
-                                         vector.tobytes()))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=PLACED_NAMES), schema=_PLACED,
-                                             preserve_index=False)
-
-    known: dict[int, np.ndarray] = {}
-
-    def rotation_of(width: int) -> np.ndarray:
-        if width not in known:
-            known[width] = rotation(width)
-        return known[width]
-    return run
+def _unit_vectors(table: pa.Table, width: int) -> np.ndarray:
+    values = table.column("embedding").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return values @ rotation(width)
 
 
-PLACED_NAMES = [field.split()[0] for field in PLACED_SCHEMA.split(", ")]
-_PLACED = pa.schema(list(zip(PLACED_NAMES, [pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.int64(),
-                                            pa.int64(), pa.binary()])))
+def _join_groups(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Labels after the groups that the links ``x``, ``y`` touch have been joined."""
+    while (label[x] != label[y]).any():
+        low = np.minimum(label[x], label[y])
+        for place in (label[x], label[y], x, y):
+            np.minimum.at(label, place, low)
+        label = label[label]
+    return label
 
 
 def _compare(threshold: float):
-    """Links between the home rows of one part of a cell and all rows of another part."""
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        width, block, _, left, right = key
-        vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(-1, width)
-        ids, copies = rows["class_id"].to_numpy(), rows["copies"].to_numpy()
-        edges = np.cumsum([0] + [len(x) for x in np.array_split(np.empty(width), min(BLOCKS, width))])
-        limit = _reach(threshold, len(edges) - 1) ** 2
-        part = vectors[:, edges[block]:edges[block + 1]].astype(np.float32)
-        norms = (part * part).sum(1)
-        firsts = np.flatnonzero((rows["part"] == left) & rows["home"])
-        seconds = np.flatnonzero(rows["part"] == right)
-        links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    """Links between the vectors of two parts, or within one."""
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        width, left, right = (each.as_py() for each in key)
+        vectors = _unit_vectors(table, width)
+        ids, copies, part = (table.column(name).to_numpy() for name in ("class_id", "copies", "part"))
+        firsts, seconds = np.flatnonzero(part == left), np.flatnonzero(part == right)
+        blocks = []
+        for block in np.array_split(vectors.astype(np.float32), min(BLOCKS, width), axis=1):
+            norms, ones = (block * block).sum(1, keepdims=True), np.ones((len(block), 1), np.float32)
+            # The product of two such rows is the squared distance of their blocks.
+            blocks.append((np.hstack([-2 * block, norms, ones])[firsts], np.hstack([block, ones, norms])[seconds].T))
+        limit = np.float32(_reach(threshold, len(blocks)) ** 2 + 1e-5)
+
+        links, label, found = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
         for at in range(0, len(firsts), STRIP_ROWS):
-            strip = firsts[at:at + STRIP_ROWS]
-            apart = norms[strip, None] + norms[None, seconds] - 2 * part[strip] @ part[seconds].T
-            a, b = np.nonzero(apart <= limit + 1e-5)
-            a, b = strip[a], seconds[b]
-            a, b = a[ids[a] < ids[b]], b[ids[a] < ids[b]]
-            for start in range(0, len(a), 100_000):
-                x, y = a[start:start + 100_000], b[start:start + 100_000]
-                linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= threshold
-                x, y = x[linked], y[linked]
-                shares = np.add.reduceat((vectors[x] - vectors[y]) ** 2, edges[:-1], axis=1) if len(x) else \
-                    np.zeros((0, len(edges) - 1))
-                first = np.argmax(shares <= limit, axis=1) == block if len(x) else np.zeros(0, bool)
-                x, y = x[first], y[first]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
-                # Join the groups that these links touch.
-                while len(x) and (label[x] != label[y]).any():
-                    low = np.minimum(label[x], label[y])
-                    np.minimum.at(label, label[x], low)
-                    np.minimum.at(label, label[y], low)
-                    np.minimum.at(label, x, low)
-                    np.minimum.at(label, y, low)
-                    label = label[label]
-        found = links > 0
-        return pd.DataFrame({"class_id": ids[found], "links": links[found], "joined": ids[label[found]]})
+            for start in range(at - at % STRIP_OTHERS if left == right else 0, len(seconds), STRIP_OTHERS):
+                near = np.logical_or.reduce([one[at:at + STRIP_ROWS] @ other[:, start:start + STRIP_OTHERS] <= limit
+                                             for one, other in blocks])
+                a, b = np.nonzero(near)
+                a, b = firsts[a + at], seconds[b + start]
+                if left == right:
+                    a, b = a[a < b], b[a < b]
+                for some in range(0, len(a), 100_000):
+                    x, y = a[some:some + 100_000], b[some:some + 100_000]
+                    linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= threshold
+                    x, y = x[linked], y[linked]
+                    np.add.at(links, x, copies[y])
+                    np.add.at(links, y, copies[x])
+                    found.append((x, y))
+                if sum(len(x) for x, _ in found) > LINKS_TOGETHER:
+                    label, found = _join_groups(label, *map(np.concatenate, zip(*found))), []
+        if found:
+            label = _join_groups(label, *map(np.concatenate, zip(*found)))
+        linked = links > 0
+        return pa.table({"class_id": ids[linked], "links": links[linked], "joined": ids[label[linked]]})
     return run
 
 
@@ -132,38 +111,38 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     widths.  Equal vectors are compared once.  Rows with a null ``vec_id`` are left out;
     repeated ones count as separate rows.  Other columns are ignored.
     """
-    rows = vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias(
-        "embedding"))
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    rows = vectors.where("vec_id is not null").select(
+        "vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     # Adding zero makes minus zero plain zero, so that equal vectors are equal keys.
-    rows = rows.withColumn("same", F.when(usable, F.xxhash64(F.transform("embedding", lambda x: x + 0.0))))
-    classes = stored(rows.where("same is not null").groupBy("same", "embedding").agg(
-        F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector_join")
-
-    grid = max(1, int(np.log(max(1, classes.count() / PART_ROWS)) / np.log(3)) + 1)
-    placed = stored(classes.select("class_id", "copies", "embedding").mapInArrow(
-        _place(threshold, grid), PLACED_SCHEMA), "vector_join")
-    parts = placed.groupBy("width", "block", "cell").agg(
-        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    dealt = placed.join(parts, ["width", "block", "cell"]).withColumn(
-        "part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    tasks = F.array_distinct(F.concat(
-        F.when(F.col("home"), F.transform(every, lambda k: F.struct(F.col("part").alias("left"), k.alias("right")))
-               ).otherwise(F.array().cast("array<struct<left: int, right: int>>")),
-        F.transform(every, lambda k: F.struct(k.alias("left"), F.col("part").alias("right")))))
-    found = stored(dealt.select("*", F.inline(tasks)).groupBy(
-        "width", "block", "cell", "left", "right").applyInPandas(_compare(threshold), LINK_SCHEMA), "vector_join")
+    plain = F.transform("embedding", lambda x: x + F.lit(0).cast("float" if single else "double"))
+    rows = rows.withColumn("same", F.when(usable, F.struct(F.xxhash64(plain), F.xxhash64(F.lit(1), plain))))
+    classes = stored(rows.where("same is not null").groupBy("same").agg(
+        F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
+        "vector_join")
+
+    values = classes.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    parts = max(LEAST_PARTS, -(-values // PART_VALUES))
+    part = F.pmod(F.xxhash64("class_id"), F.lit(parts)).cast("int")
+    dealt = classes.select(
+        "class_id", "copies", "embedding", F.size("embedding").alias("width"), part.alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")).select(
+        "class_id", "copies", "embedding", "width", "part", F.least("part", "other").alias("left"),
+        F.greatest("part", "other").alias("right"))
+    # More partitions than pairs of parts, so that few pairs share a task.
+    found = stored(dealt.repartition(2 * parts * parts, "width", "left", "right").groupBy(
+        "width", "left", "right").applyInArrow(_compare(threshold), LINK_SCHEMA), "vector_join")
 
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     grouped = connected_components(found.select(F.col("class_id").alias("a"), F.col("joined").alias("b")),
                                    "vector_join")
-    known = classes.join(links, "class_id", "left").join(
+    known = classes.drop("embedding").join(links, "class_id", "left").join(
         grouped, F.col("class_id") == F.col("node"), "left").select(
-        "same", F.col("embedding").alias("_embedding"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias(
-            "n_links"), F.coalesce("component", "class_id").alias("component_id"))
-    result = rows.join(known, (rows.same == known.same) & (rows.embedding == known._embedding), "left")
+        "same", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "class_id").alias("component_id"))
+    result = rows.select("vec_id", "same").join(known, "same", "left")
     return result.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tablemill.llm import vector_join
 from tablemill.llm.vector_join import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
@@ -43,5 +44,18 @@ def test_links_equal_those_of_all_pairs(spark):
     assert run(spark, rows) == brute_force(rows)
 
 
+def test_no_written_table_holds_copies_of_the_vectors(spark, monkeypatch):
+    written, stored = [], vector_join.stored
+
+    def counted(frame, job):
+        written.append(stored(frame, job))
+        return written[-1]
+
+    monkeypatch.setattr(vector_join, "stored", counted)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(300, 24)))]
+    assert {links for links, *_ in run(spark, rows).values()} == {0}
+    assert max(table.count() for table in written) == len(rows)
+
+
 def test_empty_table(spark):
     assert run(spark, []) == {}
