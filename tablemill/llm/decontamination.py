@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.storage import read_table
+from tablemill.llm.storage import read_table, stored
 from tablemill.llm.wordhash import Words, text_blocks
 
 RANK = 64
-#: Documents that the latent space is fitted on at most; all documents are searched in it.
-FITTED_DOCUMENTS = 4000
+#: Words in one row of the table that the latent space is fitted on, a multiple of a passage.
+ROW_WORDS = 2048
+#: Parts that the tasks' sums are added up in.
+SUMMED_PARTS = 16
 STRIDE = 8
 PASSAGE_WORDS = (16, 32, 64, 128)
 LEAST_COSINE = 0.5
@@ -65,33 +67,61 @@ def answer_words(words: np.ndarray, asked: np.ndarray, counts: np.ndarray) -> se
     return set(words[np.argsort(counts[np.searchsorted(asked, words)], kind="stable")][:ANSWER_WORDS].tolist())
 
 
-def _project(asked: np.ndarray, weights: np.ndarray, basis: np.ndarray):
-    """A part's term of ``A' A basis``, where the rows of ``A`` are weighted passages."""
+def _placed(asked: np.ndarray):
+    """The places of all words in order, in rows of whole passages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
         for _, data, offsets in text_blocks(batches):
-            places = _places(Words(data, offsets).hashes, asked)
-            if len(places):
-                starts = np.arange(0, len(places), PASSAGE_WORDS[1])
-                latent = np.add.reduceat(basis[places] * weights[places, None], starts, axis=0)
-                passage = np.arange(len(places)) // PASSAGE_WORDS[1]
-                np.add.at(total, places, latent[passage] * weights[places, None])
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
+            places = _places(Words(data, offsets).hashes, asked).astype(np.int32)
+            places = np.append(places, np.full(-len(places) % PASSAGE_WORDS[1], len(asked), np.int32))
+            rows = [places[at:at + ROW_WORDS].tobytes() for at in range(0, len(places), ROW_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["places"])
     return run
 
 
-def latent_space(docs: DataFrame, asked: np.ndarray, weights: np.ndarray, share: float) -> np.ndarray:
-    """Leading right singular vectors of the passages over their singular values.
+def _project(weights: np.ndarray, basis: np.ndarray):
+    """A task's term of ``A' A basis``, where the rows of ``A`` are weighted passages."""
+    weighted = basis * weights[:, None]
 
-    They come from a randomised subspace iteration.
-    The parts of each product are computed by at most eight tasks, over a bounded choice
-    of documents, and have a fixed size.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(basis.shape)
+        for batch in batches:
+            for some in range(0, len(batch), 32):
+                places = np.frombuffer(b"".join(batch.column("places")[some:some + 32].to_pylist()), np.int32)
+                hits = np.flatnonzero(places < len(weights) - 1)
+                if not len(hits):
+                    continue
+                places, opened = places[hits], np.diff(hits // PASSAGE_WORDS[1], prepend=-1) > 0
+                latent = np.add.reduceat(weighted[places], np.flatnonzero(opened), axis=0)
+                order = np.argsort(places, kind="stable")
+                found, starts = np.unique(places[order], return_index=True)
+                total[found] += np.add.reduceat(latent[(np.cumsum(opened) - 1)[order]], starts, axis=0)
+        parts = [part.tobytes() for part in np.array_split(total * weights[:, None], SUMMED_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SUMMED_PARTS), pa.int32()), pa.array(parts, pa.binary())],
+                                         names=["part", "term"])
+    return run
+
+
+def _summed(terms: pa.Table) -> pa.Table:
+    """One part's sum over all tasks."""
+    part, total = terms.column("part")[0], 0.0
+    for term in terms.column("term"):
+        total = total + np.frombuffer(term.as_buffer())
+    return pa.table({"part": pa.array([part.as_py()], pa.int32()), "term": pa.array([total.tobytes()], pa.binary())})
+
+
+def latent_space(docs: DataFrame, asked: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of the passages of all ``docs`` over their singular values.
+
+    They come from a randomised subspace iteration.  The tasks' terms of each product have a fixed
+    size and are added up before the driver gets them.
     """
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    words = stored(docs.select("text").mapInArrow(_placed(asked), "places binary"), "decontamination")
+
     def product(basis: np.ndarray) -> np.ndarray:
-        parts = chosen.coalesce(8).mapInArrow(_project(asked, weights, basis), "part binary").toLocalIterator()
-        return sum((np.frombuffer(row.part, np.float32) for row in parts), np.zeros(basis.size, np.float32)
-                   ).reshape(basis.shape)
+        terms = words.mapInArrow(_project(weights, basis), "part int, term binary").groupBy("part").applyInArrow(
+            _summed, "part int, term binary").collect()
+        summed = b"".join(row.term for row in sorted(terms, key=lambda row: row.part))
+        return np.frombuffer(summed).reshape(basis.shape) if summed else np.zeros(basis.shape)
 
     basis = np.random.default_rng(5).normal(size=(len(weights), RANK)).astype(np.float32)
     for _ in range(2):
@@ -211,7 +241,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answers = [answer_words(words, asked, counts) for _, words in items]
     weights = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)
     weights[-1] = 0
-    space = latent_space(docs, asked, weights, min(1.0, FITTED_DOCUMENTS / max(1, docs.count())))
+    space = latent_space(docs, asked, weights)
     return docs.mapInArrow(_search(asked, space * weights[:, None], answers, items), MATCH_SCHEMA)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tablemill.llm.decontamination import (
-    answer_words, common_subsequence, find_benchmark_passages, word_counts)
+    answer_words, common_subsequence, find_benchmark_passages, latent_space, word_counts)
 from tablemill.llm.wordhash import Words, text_bytes
 
 
@@ -61,3 +61,19 @@ def test_answer_words_are_the_rarest_in_a_large_vocabulary(spark):
     assert counts[-1] == 600_000
     assert counts[np.searchsorted(asked, hashes)].tolist() == list(range(30, 0, -1))
     assert answer_words(hashes, asked, counts) == set(hashes[-5:].tolist())
+
+
+def test_latent_space_is_fitted_on_every_document(spark):
+    """With fewer words than dimensions, the space is the inverse root of the passages' own products."""
+    rng = np.random.default_rng(4)
+    names = [f"word{i}" for i in range(20)]  # Made-up words.
+    asked = np.sort(Words(*text_bytes(pa.array([" ".join(names)]))).hashes)
+    drawn = rng.integers(20, size=(9000, 32))  # One passage each.
+    docs = spark.createDataFrame([(i, " ".join(names[k] for k in row)) for i, row in enumerate(drawn)],
+                                 "doc_id long, text string")
+    place = np.searchsorted(asked, Words(*text_bytes(pa.array([" ".join(names)]))).hashes)
+    passages = np.zeros((9000, 20))
+    np.add.at(passages, (np.arange(9000)[:, None], place[drawn]), 1)
+    space = latent_space(docs, asked, np.append(np.ones(20), 0).astype(np.float32))[:20].astype(np.float64)
+    expected = np.linalg.inv(passages.T @ passages)
+    assert np.allclose(space @ space.T, expected, atol=0.01 * np.abs(expected).max())
