@@ -20,8 +20,24 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
+from pyspark.sql import DataFrame
 
 DEFAULT_SEED = 1234
+#: Most rows in one partition of a table that a learner passes over many times, give or take chance.
+FITTED_ROWS = 250_000
+
+
+def dealt_for_fitting(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """``rows`` in even partitions of :data:`FITTED_ROWS` or less, dealt by a hash of ``key``.
+
+    Files compress well, so a task that reads some megabytes of them may have to keep a gigabyte of vectors, and
+    few tasks share the work of every pass.  The partitions fill whole rounds of the cluster's cores.  A table that
+    fits one partition stays as it is.
+    """
+    if n_rows <= FITTED_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * -(-n_rows // (FITTED_ROWS * cores)), key).sortWithinPartitions(key)
 
 
 def scoring_chain(chain_path: str) -> PipelineModel:

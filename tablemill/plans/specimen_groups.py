@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemill.operators.features import feature_assembler
+from tablemill.operators.learners import dealt_for_fitting
 from tablemill.operators.lookup import spread_lookup
 from tablemill.plans.measurements import lies_within, ranges_by_species, run_measurement_cleaning
 from tablemill.plans.specimens import MEASUREMENTS
@@ -29,11 +31,15 @@ def _divided(used: DataFrame, n_groups: int) -> DataFrame:
     """``used`` with the column ``cluster``; fewer different specimens than groups form one group each."""
     if used.select(MEASUREMENTS).distinct().limit(n_groups).count() < n_groups:
         return used.withColumn("cluster", F.xxhash64(*MEASUREMENTS))
-    points = feature_assembler(MEASUREMENTS).transform(used)
-    models = [KMeans(k=n_groups, maxIter=100, tol=1e-6, seed=seed, predictionCol="cluster").fit(points)
-              for seed in range(STARTS)]
+    assembler = feature_assembler(MEASUREMENTS)
+    # Dealt once for all starts; memory is left to the learner.
+    dealt = dealt_for_fitting(used.select("specimen_id", *MEASUREMENTS), used.count(), "specimen_id").persist(
+        StorageLevel.DISK_ONLY)
+    models = [KMeans(k=n_groups, maxIter=100, tol=1e-6, seed=seed, predictionCol="cluster").fit(
+        assembler.transform(dealt)) for seed in range(STARTS)]
+    dealt.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*used.columns, F.col("cluster").cast("long").alias("cluster"))
+    return best.transform(assembler.transform(used)).select(*used.columns, F.col("cluster").cast("long").alias("cluster"))
 
 
 def run_natural_groups(spark: SparkSession, specimens: DataFrame, ranges: DataFrame, out_dir: str,

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.operators import learners
+from tablemill.plans import specimen_groups
 from tablemill.plans.specimen_groups import run_natural_groups
 from tablemill.plans.specimens import MEASUREMENTS
 from tablemill.sources.tables import SPECIMENS_SCHEMA, read_table
@@ -48,3 +50,20 @@ def test_made_up_specimens(spark, scratch_dir):
     assert [tuple(row) for row in few.orderBy("group_no").collect()] == [
         (1, 1, 2.0, 2.0, 2.0, 2.0, None, None), (2, 2, 5.0, 5.0, 5.0, 5.0, "rosa", 1.0)]
     assert run_natural_groups(spark, specimens.where(F.lit(False)), ranges, f"{scratch_dir}/none").groups.isEmpty()
+
+
+def test_no_task_of_the_search_holds_a_large_part_of_the_table(spark, scratch_dir, monkeypatch):
+    """The made-up specimens come from one file, which one task would read."""
+    monkeypatch.setattr(learners, "FITTED_ROWS", 500)
+    fitted, search = [], specimen_groups.KMeans.fit
+
+    def counted(self, points):
+        fitted.append(max(row["count"] for row in points.groupBy(F.spark_partition_id()).count().collect()))
+        return search(self, points)
+
+    monkeypatch.setattr(specimen_groups.KMeans, "fit", counted)
+    columns = [(F.lit(2.0) + F.col("id") % 3 + F.rand(k) / 10).alias(name) for k, name in enumerate(MEASUREMENTS)]
+    spark.range(6000).select(F.col("id").alias("specimen_id"), *columns).coalesce(1).write.parquet(f"{scratch_dir}/used")
+    divided = specimen_groups._divided(spark.read.parquet(f"{scratch_dir}/used"), 3)
+    assert sorted(row["count"] for row in divided.groupBy("cluster").count().collect()) == [2000] * 3
+    assert len(fitted) == specimen_groups.STARTS and max(fitted) < 1000
