@@ -31,7 +31,7 @@ from tablemill.operators.features import (
     label_indexer,
     random_split,
 )
-from tablemill.operators.learners import multilayer_perceptron
+from tablemill.operators.learners import dealt_for_fitting, multilayer_perceptron
 from tablemill.operators.profile import describe_columns
 from tablemill.session import run_dir
 from tablemill.sources.tables import read_table, written
@@ -204,7 +204,7 @@ def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -
                 .alias("n_clean")).first()
     train, test = clean.where("in_train"), clean.where("not in_train")
     n_train = train.count()
-    chain = fit_species_chain(clean, train)
+    chain = fit_species_chain(clean, dealt_for_fitting(train, n_train, "specimen_id"))
     chain_path = f"{out_dir}/chain"
     chain.write().save(chain_path)
     predictions = written(chain.transform(test).select(
