@@ -54,7 +54,8 @@ class WordEncoder:
         return cls._loaded[vocabulary]
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
+        # Sorted hashes of the known words, and where each one's ids lie: a dictionary takes ten times the memory.
+        self._hashes, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._parts: dict[str, list[int]] = {}
         self._starts, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
@@ -72,8 +73,10 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         encoded = [self._encode(word) for word in words]
         lengths = np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
-        first = len(self._slots)
-        self._slots.update(zip(hashes.tolist(), range(first, first + len(words))))
+        places = np.searchsorted(self._hashes, hashes)
+        slots = np.arange(len(self._slots), len(self._slots) + len(words), dtype=np.int32)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._slots = np.insert(self._slots, places, slots)
         self._starts = np.append(self._starts, self._starts[-1] + lengths)
         self._ids = np.append(self._ids, np.array([x for ids in encoded for x in ids], np.uint32))
 
@@ -83,14 +86,18 @@ class WordEncoder:
         if len(self._slots) > MOST_WORDS or len(self._parts) > MOST_PARTS:
             self._forget()
         found, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        slots = np.array([self._slots.get(x, -1) for x in found.tolist()], np.int64)
+        slots = np.full(len(found), -1, np.int64)
+        if len(self._slots):
+            places = np.minimum(np.searchsorted(self._hashes, found), len(self._hashes) - 1)
+            known = self._hashes[places] == found
+            slots[known] = self._slots[places[known]]
         new = np.flatnonzero(slots < 0)
         if len(new):
             raw = data.tobytes()
             spans = words.spans(first[new])
-            known = len(self._slots)
+            first_slot = len(self._slots)
             self._learn(found[new], [raw[a:b].rstrip(b" \t\n\v\f\r").decode() for a, b in spans])
-            slots[new] = np.arange(known, known + len(new))
+            slots[new] = np.arange(first_slot, first_slot + len(new))
         starts, lengths = self._starts[slots], self._starts[slots + 1] - self._starts[slots]
         lengths = lengths[place]
         stops = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])

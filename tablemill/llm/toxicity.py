@@ -33,7 +33,7 @@ MOST_LABELLED = 250_000
 COUNT_SCHEMA = "word long, stem long, root long, toxic long, ordinary long, tokens long"
 PAIR_SCHEMA = "before long, word long, toxic long, ordinary long"
 #: Word pairs that a task holds before it sums them up.
-PAIRS_TOGETHER = 2_000_000
+PAIRS_TOGETHER = 500_000
 FEATURE_SCHEMA = "doc_id long, toxic int, part int, whole double, passage double"
 
 
