@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from tablemill.operators.features import (
     random_split,
 )
 from tablemill.operators.learners import dealt_for_fitting, multilayer_perceptron
+from tablemill.operators.perceptron import fit_perceptron
 from tablemill.operators.profile import describe_columns
 from tablemill.session import run_dir
 from tablemill.sources.tables import read_table, written
@@ -179,7 +180,7 @@ class SpeciesModel:
     chain_path: str
 
 
-def fit_species_chain(clean: DataFrame, train: DataFrame, max_iter: int = 200,
+def fit_species_chain(clean: DataFrame, train: DataFrame, n_train: int, max_iter: int = 200,
                       hidden=(5, 4), seed: int = 1234) -> PipelineModel:
     """Label index and slot index fitted on the clean table, the perceptron
     and the label decoder on ``train``."""
@@ -189,7 +190,9 @@ def fit_species_chain(clean: DataFrame, train: DataFrame, max_iter: int = 200,
     network = multilayer_perceptron([len(MEASUREMENTS), *hidden, len(labels.labels)],
                                     max_iter=max_iter, seed=seed)
     decoder = label_decoder("prediction", "predicted_species", labels.labels)
-    return Pipeline(stages=[labels, assembler, slots, network, decoder]).fit(train)
+    prepared = PipelineModel(stages=[labels, assembler, slots])
+    fitted = fit_perceptron(network, prepared.transform(train), n_train)
+    return PipelineModel(stages=[*prepared.stages, fitted, decoder])
 
 
 def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -> SpeciesModel:
@@ -204,7 +207,7 @@ def run_species_model(spark: SparkSession, specimens: DataFrame, out_dir: str) -
                 .alias("n_clean")).first()
     train, test = clean.where("in_train"), clean.where("not in_train")
     n_train = train.count()
-    chain = fit_species_chain(clean, dealt_for_fitting(train, n_train, "specimen_id"))
+    chain = fit_species_chain(clean, dealt_for_fitting(train, n_train, "specimen_id"), n_train)
     chain_path = f"{out_dir}/chain"
     chain.write().save(chain_path)
     predictions = written(chain.transform(test).select(
