@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import regex
@@ -13,9 +15,15 @@ from tablemill.llm.wordhash import Words
 
 #: Words of these characters are split by the pattern below; others go through the tokenizer whole.
 PLAIN = regex.compile(r"[!-~À-ſ]*")
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+ODD = regex.compile(r"[^ -~À-ſ\n]|<\|")
+#: The parts of words, and the ends of lines between the words.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n")
 #: Known words are forgotten beyond these counts, which bounds a worker's memory.
-MOST_WORDS, MOST_PARTS = 1_000_000, 400_000
+MOST_WORDS, MOST_PARTS = 1_000_000, 200_000
+#: Stands for the end of a word among token ids.
+WORD_END = (1 << 32) - 1
+#: Puts all white space into spaces.
+SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -56,35 +64,55 @@ class WordEncoder:
     def _forget(self) -> None:
         # Sorted hashes of the known words, and where each one's ids lie: a dictionary takes ten times the memory.
         self._hashes, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._parts: dict[str, list[int]] = {}
+        self._forget_parts()
         self._starts, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, word: str) -> list[int]:
-        if not PLAIN.fullmatch(word) or "<|" in word:
-            return self._tokenizer.encode(word, add_special_tokens=False).ids
-        ids: list[int] = []
-        for part in PARTS.findall(self._normalize(word)):
-            if part not in self._parts:
-                letters = part.encode().decode("latin-1").translate(self._letters)
-                self._parts[part] = [token.id for token in self._model.tokenize(letters)]
-            ids += self._parts[part]
-        return ids
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [self._encode(word) for word in words]
-        lengths = np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+    def _forget_parts(self) -> None:
+        self._parts = {"\n": np.uint32(WORD_END).tobytes()}
+
+    def _encode(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words that each end a line, and where each word's ids end."""
+        whole: dict[int, list[int]] = {}
+        if ODD.search(words):
+            lines = words.split("\n")
+            for k, word in enumerate(lines):
+                word = word.rstrip(" ")
+                if not PLAIN.fullmatch(word) or "<|" in word:
+                    whole[k] = self._tokenizer.encode(word, add_special_tokens=False).ids
+                    lines[k] = ""
+            words = "\n".join(lines)
+        found, known = PARTS.findall(self._normalize(words)), self._parts
+        for part in set(found).difference(known):
+            letters = part.encode().decode("latin-1").translate(self._letters)
+            known[part] = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+        ids = np.frombuffer(b"".join(map(known.__getitem__, found)), np.uint32)
+        ends = np.flatnonzero(ids == WORD_END)
+        ids, ends = np.delete(ids, ends), ends - np.arange(len(ends))
+        if whole:
+            places, lengths = np.array(list(whole)), np.array([len(x) for x in whole.values()])
+            ids = np.insert(ids, np.repeat(ends[places], lengths),
+                            np.fromiter(chain.from_iterable(whole.values()), np.uint32))
+            more = np.zeros(len(ends), np.int64)
+            more[places] = lengths
+            ends = ends + np.cumsum(more)
+        return ids, ends
+
+    def _learn(self, hashes: np.ndarray, words: str) -> None:
+        ids, ends = self._encode(words)
         places = np.searchsorted(self._hashes, hashes)
-        slots = np.arange(len(self._slots), len(self._slots) + len(words), dtype=np.int32)
+        slots = np.arange(len(self._slots), len(self._slots) + len(hashes), dtype=np.int32)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._slots = np.insert(self._slots, places, slots)
-        self._starts = np.append(self._starts, self._starts[-1] + lengths)
-        self._ids = np.append(self._ids, np.array([x for ids in encoded for x in ids], np.uint32))
+        self._starts = np.append(self._starts, self._starts[-1] + ends)
+        self._ids = np.append(self._ids, ids)
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Token ids of each text of a block."""
         words = Words(data, offsets, fold_case=False)
-        if len(self._slots) > MOST_WORDS or len(self._parts) > MOST_PARTS:
+        if len(self._slots) > MOST_WORDS:
             self._forget()
+        if len(self._parts) > MOST_PARTS:
+            self._forget_parts()
         found, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         slots = np.full(len(found), -1, np.int64)
         if len(self._slots):
@@ -93,10 +121,9 @@ class WordEncoder:
             slots[known] = self._slots[places[known]]
         new = np.flatnonzero(slots < 0)
         if len(new):
-            raw = data.tobytes()
-            spans = words.spans(first[new])
+            raw = data.tobytes().translate(SPACES)
             first_slot = len(self._slots)
-            self._learn(found[new], [raw[a:b].rstrip(b" \t\n\v\f\r").decode() for a, b in spans])
+            self._learn(found[new], b"\n".join([*(raw[a:b] for a, b in words.spans(first[new])), b""]).decode())
             slots[new] = np.arange(first_slot, first_slot + len(new))
         starts, lengths = self._starts[slots], self._starts[slots + 1] - self._starts[slots]
         lengths = lengths[place]

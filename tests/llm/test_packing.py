@@ -33,6 +33,18 @@ def test_ids_equal_the_tokenizers(vocabulary):
             assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_new_words_of_a_block_are_split_together(vocabulary):
+    encoder, calls = WordEncoder(vocabulary), []
+    normalize = encoder._normalize
+    encoder._normalize = lambda words: calls.append(words) or normalize(words)
+    texts = [f"first{k} \t“odd{k}” last{k}, " for k in range(300)]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    found = [ids.tolist() for _, data, offsets in text_blocks(iter([batch])) for ids in encoder.texts(data, offsets)]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(calls) == 1
+
+
 def test_every_piece_has_one_place_without_gaps(spark, vocabulary):
     rng = random.Random(7)
     texts = ODD + [" ".join(["word"] * rng.randrange(150)) for _ in range(200)]
