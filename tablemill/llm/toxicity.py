@@ -100,6 +100,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each class that hold a pair of neighbouring words."""
     def counted(held: list) -> pa.RecordBatch:
         keys, before, word, toxic = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         _, first, place, total = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         toxic = np.bincount(place, toxic, len(first)).astype(np.int64)
         # Rows with the same first word next to each other compress well in the shuffle.
@@ -119,7 +120,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size += len(keys)
         if size > PAIRS_TOGETHER:
             yield counted(held)
-            held, size = [], 0
+            size = 0
     if held:
         yield counted(held)
 
