@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -72,18 +73,17 @@ def loss_and_slope(sizes: list[int], weights: np.ndarray, inputs: np.ndarray, la
     return np.concatenate([*slopes[::-1], [loss]])
 
 
-def _pass(sizes: list[int], weights: np.ndarray):
+def _pass(sizes: list[int], weights: np.ndarray) -> Callable[[Iterator[bytes]], Iterator[np.ndarray]]:
     """A task's sums of one pass, and its number of rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(blocks: Iterator[bytes]) -> Iterator[np.ndarray]:
         total = np.zeros(len(weights) + 2)
-        for batch in batches:
-            for block in batch.column("block"):
-                rows = np.frombuffer(block.as_buffer()).reshape(sizes[0] + 1, -1)
-                for at in range(0, rows.shape[1], ROWS_TOGETHER):
-                    some = rows[:, at:at + ROWS_TOGETHER]
-                    total[:-1] += loss_and_slope(sizes, weights, some[:-1], some[-1].astype(int))
-                total[-1] += rows.shape[1]
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+        for block in blocks:
+            rows = np.frombuffer(block).reshape(sizes[0] + 1, -1)
+            for at in range(0, rows.shape[1], ROWS_TOGETHER):
+                some = rows[:, at:at + ROWS_TOGETHER]
+                total[:-1] += loss_and_slope(sizes, weights, some[:-1], some[-1].astype(int))
+            total[-1] += rows.shape[1]
+        yield total
     return run
 
 
@@ -192,10 +192,12 @@ def fit_perceptron(network: MultilayerPerceptronClassifier, rows: DataFrame,
     start = wrapper.fit(one).weights.toArray()
     blocks = rows.select(vector_to_array(network.getFeaturesCol()).alias("inputs"),
                          F.col(network.getLabelCol()).cast("double").alias("label")).mapInArrow(
-        _packed, "block binary").coalesce(spark.sparkContext.defaultParallelism).persist()
+        _packed, "block binary").coalesce(spark.sparkContext.defaultParallelism)
+    # Every pass reads all blocks again.  Kept as bytes, they reach the tasks without a conversion from columns.
+    blocks = blocks.rdd.map(lambda row: bytes(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def mean(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        total = sum(np.frombuffer(row.total) for row in blocks.mapInArrow(_pass(sizes, weights), "total binary").collect())
+        total = sum(blocks.mapPartitions(_pass(sizes, weights)).collect())
         return total[-2] / total[-1], total[:-2] / total[-1]
 
     try:

@@ -30,3 +30,12 @@ def _only_single_rows(fit):
         assert rows.count() == 1
         return fit(self, rows)
     return run
+
+
+def test_rows_are_packed_once_for_all_passes(spark, monkeypatch):
+    rows = spark.createDataFrame([(Vectors.dense([k % 3, 1.0]), float(k % 2)) for k in range(60)], ["features", "label"])
+    monkeypatch.setattr(perceptron, "FITTED_ROWS", 0)
+    packed, convert = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *rest: packed.append(1) or convert(self, *rest))
+    perceptron.fit_perceptron(multilayer_perceptron([2, 3, 2], max_iter=3), rows, 60)
+    assert len(packed) == 1
