@@ -55,9 +55,15 @@ def loss_and_slope(sizes: list[int], weights: np.ndarray, inputs: np.ndarray, la
     layers, outputs = _layers(sizes, weights), [inputs]
     with np.errstate(over="ignore"):
         for matrix, offsets in layers[:-1]:
-            outputs.append(1 / (1 + np.exp(-(matrix @ outputs[-1] + offsets))))
+            # In place: new arrays for every step would take longer than the sums.
+            out = matrix @ outputs[-1]
+            out += offsets
+            np.exp(np.negative(out, out=out), out=out)
+            out += 1
+            outputs.append(np.divide(1, out, out=out))
     matrix, offsets = layers[-1]
-    last = matrix @ outputs[-1] + offsets
+    last = matrix @ outputs[-1]
+    last += offsets
     last -= last.max(0)
     delta = np.exp(last)
     total = delta.sum(0)
@@ -69,7 +75,9 @@ def loss_and_slope(sizes: list[int], weights: np.ndarray, inputs: np.ndarray, la
     for k in range(len(layers) - 1, -1, -1):
         slopes.append(np.concatenate([(outputs[k] @ delta.T).ravel(), delta.sum(1)]))
         if k:
-            delta = (layers[k][0].T @ delta) * outputs[k] * (1 - outputs[k])
+            delta = layers[k][0].T @ delta
+            delta *= outputs[k]
+            delta *= np.subtract(1, outputs[k], out=outputs[k])
     return np.concatenate([*slopes[::-1], [loss]])
 
 

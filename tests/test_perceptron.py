@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
@@ -39,3 +41,15 @@ def test_rows_are_packed_once_for_all_passes(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *rest: packed.append(1) or convert(self, *rest))
     perceptron.fit_perceptron(multilayer_perceptron([2, 3, 2], max_iter=3), rows, 60)
     assert len(packed) == 1
+
+
+def test_a_pass_reuses_its_arrays():
+    draw = np.random.default_rng(4)
+    inputs, labels, weights = draw.normal(size=(4, 4096)), draw.integers(0, 3, 4096), draw.normal(size=64)
+    tracemalloc.start()
+    try:
+        perceptron.loss_and_slope([4, 5, 4, 3], weights, inputs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 7 * inputs.nbytes
