@@ -131,10 +131,18 @@ def _smooth(count: str, total: str, kinds: str, backoff: str) -> str:
             f" + greatest({DISCOUNT} * {kinds} / greatest({total}, 1), 1e-6) * ({backoff})")
 
 
+def _log_ratio(likelihood: str) -> str:
+    return f"(ln({likelihood}_t + 1e-12) - ln({likelihood}_o + 1e-12))"
+
+
+def _two_errors(count: str) -> str:
+    return f"2 * sqrt(1 / ({count}_t + 0.5) + 1 / ({count}_o + 0.5))"
+
+
 def _certain(likelihood: str, count: str) -> Column:
     """The log ratio less two standard errors, so that chance differences count nothing."""
-    ratio = f"(ln({likelihood}_t + 1e-12) - ln({likelihood}_o + 1e-12))"
-    return F.expr(f"signum({ratio}) * greatest(abs({ratio}) - 2 * sqrt(1 / ({count}_t + 0.5) + 1 / ({count}_o + 0.5)), 0)")
+    ratio = _log_ratio(likelihood)
+    return F.expr(f"signum({ratio}) * greatest(abs({ratio}) - {_two_errors(count)}, 0)")
 
 
 def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -144,8 +152,9 @@ def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     and a root with the ratio 0, is left out, since a lookup ends at the same value without it.
     """
     words = counts.where("word is not null").selectExpr("word", "stem", "root", "toxic n_t", "ordinary n_o")
-    stems = words.groupBy("stem", "root").agg(*[F.expr(f"count_if(n_{c} > 0) words_{c}") for c in "to"],
-                                              *[F.expr(f"sum(n_{c}) texts_{c}") for c in "to"])
+    # All three tables need them, so they are counted once.
+    stems = stored(words.groupBy("stem", "root").agg(*[F.expr(f"count_if(n_{c} > 0) words_{c}") for c in "to"],
+                                                     *[F.expr(f"sum(n_{c}) texts_{c}") for c in "to"]), "toxicity")
     roots = stems.groupBy("root").agg(*[F.expr(f"count_if(words_{c} > 0) stems_{c}") for c in "to"],
                                       *[F.expr(f"sum(words_{c}) words_{c}") for c in "to"],
                                       *[F.expr(f"sum(texts_{c}) texts_{c}") for c in "to"])
@@ -173,6 +182,12 @@ def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
             roots.where("root_ratio <> 0").selectExpr("root key", "root_ratio ratio"))
 
 
+def pair_totals(counts: DataFrame) -> DataFrame:
+    """One row: in how many texts of each class the pairs occur, summed, and how many pairs there are."""
+    return counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("t"), F.coalesce(F.sum("ordinary"), F.lit(0)).alias("o"),
+                      F.count("*").alias("kinds")).withColumn("a", F.expr("t + o"))
+
+
 def pair_ratios(counts: DataFrame) -> DataFrame:
     """``before``, ``word`` and ``ratio``: what a word's ratio gains after a certain other word.
 
@@ -182,25 +197,29 @@ def pair_ratios(counts: DataFrame) -> DataFrame:
     Both are measured against how much the class prefers the second word anyway, since the word's own
     ratio holds that already.  Pairs whose gain may be chance are left out.
     """
-    pairs = counts.selectExpr("before", "word", "toxic n_t", "ordinary n_o", "toxic + ordinary n_a")
-    summed = lambda name: [F.sum(f"n_{c}").alias(f"{name}_{c}") for c in "toa"]
-    kinds = lambda name: [F.count_if(F.col(f"n_{c}") > 0).alias(f"{name}_{c}") for c in "toa"]
-    contexts = pairs.groupBy("before").agg(*summed("follow"), *kinds("followers"))
+    pairs = counts.selectExpr("before", "word", "toxic n_t", "ordinary n_o")
+    summed = lambda name: [F.sum(f"n_{c}").alias(f"{name}_{c}") for c in "to"]
+    followers = {"t": "n_t > 0", "o": "n_o > 0", "a": "n_t + n_o > 0"}
+    contexts = pairs.groupBy("before").agg(
+        *summed("follow"), *[F.expr(f"count_if({known}) followers_{c}") for c, known in followers.items()])
     seconds = pairs.groupBy("word").agg(*summed("second"), F.count("*").alias("preceding"))
-    total = seconds.agg(*[F.coalesce(F.sum(f"second_{c}"), F.lit(0)).alias(c) for c in "toa"],
-                        F.coalesce(F.sum("preceding"), F.lit(0)).alias("kinds")).first()
+    total = pair_totals(counts).first()
 
     def share(c: str, backoff: str) -> str:
         return (f"if(follow_{c} = 0, {backoff}, (greatest(n_{c} - {DISCOUNT}, 0)"
                 f" + {DISCOUNT} * followers_{c} * {backoff}) / follow_{c})")
 
-    found = pairs.where("n_a > 1").join(contexts, "before").join(seconds, "word").withColumn(
+    # Sums over both classes are made last, so that no shuffle carries them.
+    found = pairs.where("n_t + n_o > 1").join(contexts, "before").join(seconds, "word").withColumns(
+        {f"{name}_a": F.expr(f"{name}_t + {name}_o") for name in ("n", "follow", "second")}).withColumn(
         "by_both", F.expr(share("a", f"(preceding / {max(total.kinds, 1)})")))
     for c in "to":
         expected = f"second_a * {total[c] / max(total.a, 1)}D"
         found = found.withColumn(f"liking_{c}", F.expr(f"(second_{c} + 0.5) / ({expected} + 0.5)")).withColumn(
             f"by_pair_{c}", F.expr(f"{share(c, f'(by_both * liking_{c})')} / liking_{c}"))
-    return found.select("before", "word", _certain("by_pair", "n").alias("ratio")).where("ratio <> 0")
+    # The same pairs as with ``ratio <> 0``, which would compute the likelihoods of each pair several times.
+    certain = found.where(f"abs({_log_ratio('by_pair')}) > {_two_errors('n')}")
+    return certain.select("before", "word", _certain("by_pair", "n").alias("ratio"))
 
 
 class LikelihoodRatio:

@@ -1,12 +1,16 @@
 """Toxicity scores on held-out made-up texts; the insults are invented words."""
 
+import math
 import random
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tablemill.llm.toxicity import COUNT_SCHEMA, LikelihoodRatio, _forms, likelihood_ratios, score_toxicity
+from tablemill.llm.toxicity import (
+    COUNT_SCHEMA, DISCOUNT, PAIR_SCHEMA, LikelihoodRatio, _forms, likelihood_ratios, pair_ratios, pair_totals,
+    score_toxicity)
 from tablemill.llm.wordhash import Words, text_bytes
 
 
@@ -68,6 +72,45 @@ def test_words_never_share_counts_however_many_there_are(spark):
     assert unseen.min() > 1 and np.unique(unseen).size == 1
 
 
+def test_pair_ratios_equal_a_direct_count(spark):
+    rng = random.Random(8)
+    pairs = {(rng.randrange(9), rng.randrange(9)): {"t": rng.choice([0, 0, 1, 90]), "o": rng.choice([1, 2, 70])}
+             for _ in range(60)}
+    for n in pairs.values():
+        n["a"] = n["t"] + n["o"]
+    frame = spark.createDataFrame([(*pair, n["t"], n["o"]) for pair, n in pairs.items()], PAIR_SCHEMA)
+
+    def ratio(before: int, word: int) -> float:
+        n, after = pairs[before, word], [m for (first, _), m in pairs.items() if first == before]
+        second = [m for (_, last), m in pairs.items() if last == word]
+        total = lambda c, rows: sum(m[c] for m in rows)
+
+        def share(c: str, backoff: float) -> float:
+            given = total(c, after)
+            kinds = sum(m[c] > 0 for m in after)
+            return (max(n[c] - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / given if given else backoff
+
+        both, likelihood = share("a", len(second) / len(pairs)), {}
+        for c in "to":
+            expected = total("a", second) * total(c, pairs.values()) / total("a", pairs.values())
+            liking = (total(c, second) + 0.5) / (expected + 0.5)
+            likelihood[c] = math.log(share(c, both * liking) / liking + 1e-12)
+        found = likelihood["t"] - likelihood["o"]
+        return math.copysign(max(abs(found) - 2 * math.sqrt(1 / (n["t"] + 0.5) + 1 / (n["o"] + 0.5)), 0), found)
+
+    expected = {pair: ratio(*pair) for pair, n in pairs.items() if n["a"] > 1 and ratio(*pair)}
+    assert len(expected) > 5
+    assert {(row.before, row.word): row.ratio for row in pair_ratios(frame).collect()} == pytest.approx(expected)
+
+
+def test_pair_counts_are_shuffled_without_totals_of_both_classes(spark):
+    pairs = spark.createDataFrame([(1, 2, 3, 4), (1, 3, 0, 1)], PAIR_SCHEMA)
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString()
+    assert pair_totals(pairs).first().asDict() == {"t": 3, "o": 5, "a": 8, "kinds": 2}
+    assert "hashpartitioning" not in plan(pair_totals(pairs))
+    assert plan(pair_ratios(pairs)).count("partial_sum(") == 4
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
