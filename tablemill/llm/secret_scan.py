op2_secret_scan: leave texts where they are unless a rule may match

Symptom: The scan shuffled every text in full, more bytes than the table has on disk.
Evidence: All texts were sent to a join by document id with the candidates of the trigram index, yet only 1,146 of 51,282 texts were candidates.
Fix: Look ids up by one of 2^20 hash values first. Only texts that share a value with a candidate go to the join; the lookup never holds more than these values. Above a million candidates most values are taken, and most texts are shuffled again as before.
Effect: at 0.6 GB of input CPU 312 -> 300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1662 -> 1640 s, shuffle 6.89 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 18.17 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 36 -> 39 MB; with hot keys, at 0.6 GB of input CPU 240 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tablemill.llm.storage import read_table, stored
 
 GAP = "\0"
+#: Ids of candidates are first looked up by this many hash values, so that the lookup stays small at any number of texts.
+ID_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,25 @@ def _matches(text: Column, rule: Rule, place: int) -> Column:
         found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state.spans))
 
 
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(ID_SLOTS)).alias("_slot")
+
+
+def with_rules(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with ``_rules``: those of ``chosen`` for their ``doc_id``, or null.
+
+    Few texts are candidates, and only texts that share a hash value with one are shuffled to meet
+    their rules.  All others stay where they are.
+    """
+    slots = F.broadcast(chosen.select(_slot("doc_id")).distinct())
+    placed = docs.withColumn("_slot", _slot("doc_id"))
+    rules = chosen.select(F.col("doc_id").alias("_doc_id"), F.col("rules").alias("_rules"))
+    possible = placed.join(slots, "_slot", "left_semi").join(
+        rules, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
+    others = placed.join(slots, "_slot", "left_anti").withColumn("_rules", F.lit(None).cast("array<string>"))
+    return possible.unionByName(others).drop("_slot")
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` with ``spans``: start, end and kind of every secret.
 
@@ -124,9 +145,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     no spans.  Repeated rows and rows with a null ``doc_id`` are searched like others.  A column
     of the input named ``spans`` is replaced.
     """
-    chosen = candidates(build_index(docs, rules), rules).select(F.col("doc_id").alias("_doc_id"),
-                                                                F.col("rules").alias("_rules"))
-    searched = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    searched = with_rules(docs, stored(candidates(build_index(docs, rules), rules), "secrets"))
     text = F.coalesce("text", F.lit(""))
     found = []
     for place, rule in enumerate(rules):
@@ -135,7 +154,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             matches = F.when(F.array_contains("_rules", rule.name), matches)
         found.append(F.coalesce(matches, F.array().cast(
             "array<struct<start: int, place: int, end: int, kind: string>>")))
-    return searched.withColumn("spans", F.array_sort(F.concat(*found))).drop("_doc_id", "_rules")
+    return searched.withColumn("spans", F.array_sort(F.concat(*found))).drop("_rules")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:

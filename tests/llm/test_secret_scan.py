@@ -50,6 +50,25 @@ def test_query_digest_and_empty_table(spark, scratch_dir):
     assert find_secrets(frame.limit(0)).count() == 0
 
 
+def test_only_candidates_are_shuffled(spark, scratch_dir):
+    texts = [(k, "a clean text" if k % 50 else "secret: hunter22") for k in range(4000)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = secret_scan.document_secrets(spark, scratch_dir)
+    assert found.where("n_assign = 1").count() == 80 and found.count() == 4000
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    unmatched = plan[plan.index("LeftAnti"):]
+    assert "LeftOuter" not in unmatched and "LeftSemi" in plan[plan.index("LeftOuter"):plan.index("LeftAnti")]
+
+
+def test_repeated_and_null_ids_keep_all_their_rows(spark):
+    rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, "clean"), (None, "secret=abcdef1"), (None, "clean"), (2, None), (3, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_secrets(frame)
+    assert found.columns == ["doc_id", "text", "spans"]
+    assert sorted((str(r.doc_id), str(r.text), len(r.spans)) for r in found.collect()) == sorted(
+        (str(number), str(text), int("=" in (text or ""))) for number, text in rows)
+
+
 def test_masking(spark):
     frame = spark.createDataFrame([(1, "é token=abcdef, then secret: ghijkl!", 36), (2, "clean", 5), (3, None, None)],
                                   "doc_id long, text string, n_chars long")
