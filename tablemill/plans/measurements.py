@@ -21,7 +21,7 @@ from tablemill.sources.tables import read_table, written
 EXPECTED, IN_MILLIMETRES, UNEXPECTED = "expected", "millimetres", "unexpected"
 
 
-def _species_key(species: str) -> Column:
+def _species_key(species: Column | str) -> Column:
     """Join key of a species; specimens without one share the empty key."""
     return F.coalesce(F.concat(F.lit("="), species), F.lit(""))
 
@@ -49,16 +49,26 @@ def _judged(name: str) -> Column:
     return F.struct(F.lit(name).alias("measurement"), value.alias("value"), finding.alias("finding"))
 
 
-def judge_measurements(specimens: DataFrame, ranges: DataFrame) -> DataFrame:
+def judge_measurements(specimens: DataFrame, ranges: DataFrame, finding: str | None = None) -> DataFrame:
     """One row per specimen: ``specimen_id, site_code, species, judged`` (an array over the measurements).
 
     A specimen without a species is judged by the ranges of all species, and one of a species without
-    ranges is not judged.
+    ranges is not judged.  With ``finding``, only specimens with such a measurement are returned.  They are
+    chosen before repeated rows are dropped, so that no others are shuffled for that.
     """
-    rows = one_per_specimen(specimens, ["site_code", *MEASUREMENTS, "species"]) \
-        .withColumn("species", clean_label("species")).withColumn("species_key", _species_key("species"))
-    found = spread_lookup(rows, ranges_by_species(ranges), ["species_key"], "specimen_id")
-    return found.select("specimen_id", "site_code", "species", F.array(*map(_judged, MEASUREMENTS)).alias("judged"))
+    def judged(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("species_key", _species_key(clean_label("species")))
+        found = spread_lookup(keyed, ranges_by_species(ranges), ["species_key"], "specimen_id")
+        return found.withColumn("judged", F.array(*map(_judged, MEASUREMENTS)))
+
+    kept = ["site_code", *MEASUREMENTS, "species"]
+    if finding is None:
+        found = judged(one_per_specimen(specimens, kept))
+    else:
+        chosen = judged(specimens.select("specimen_id", *kept)).where(
+            F.exists("judged", lambda each: each["finding"] == finding))
+        found = one_per_specimen(chosen, [*kept, "judged"])
+    return found.select("specimen_id", "site_code", clean_label("species").alias("species"), "judged")
 
 
 def _listed(judged: DataFrame, finding: str) -> DataFrame:
@@ -75,7 +85,7 @@ def unit_errors(judged: DataFrame) -> DataFrame:
 def specimen_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimen measurements that look entered in millimetres."""
     return unit_errors(judge_measurements(read_table(spark, data_dir, "specimens"),
-                                          read_table(spark, data_dir, "measurement_ranges")))
+                                          read_table(spark, data_dir, "measurement_ranges"), IN_MILLIMETRES))
 
 
 @dataclass

@@ -57,6 +57,25 @@ def test_made_up_specimens(spark):
     assert listed == {3: ("petal_width", 15.0, 1.5), 5: ("petal_width", 50.0, 5.0), 7: ("petal_width", 110.0, 11.0)}
 
 
+def test_only_specimens_with_unit_errors_are_shuffled(spark):
+    plan = measurements.specimen_unit_errors(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter exists(" in plan[plan.index("Aggregate ["):plan.index("Join LeftOuter")]
+
+
+def test_repeated_specimens_with_unit_errors(spark):
+    # Copies are listed once; rows of one specimen that differ in the spelling of the species stay apart.
+    ranges = spark.createDataFrame([("x", "petal_width", 1.0, 2.0)], "species string, measurement string, low double, high double")
+    specimens = spark.createDataFrame(
+        [(1, "x", 15.0), (1, "x", 15.0), (2, "x", 15.0), (2, " X", 15.0), (None, None, 15.0), (None, None, 15.0), (3, "x", 1.5)],
+        "specimen_id long, species string, petal_width double").selectExpr(
+        "*", "'s' AS site_code", "CAST(null AS double) AS sepal_length", "CAST(null AS double) AS sepal_width",
+        "CAST(null AS double) AS petal_length")
+    listed = measurements.unit_errors(measurements.judge_measurements(specimens, ranges, measurements.IN_MILLIMETRES))
+    every = measurements.unit_errors(measurements.judge_measurements(specimens, ranges))
+    assert sorted(row.specimen_id or 0 for row in listed.collect()) == [0, 1, 2, 2]
+    assert sorted(map(str, listed.collect())) == sorted(map(str, every.collect()))
+
+
 def test_a_large_range_table_is_joined_without_gathering_a_species(spark):
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
